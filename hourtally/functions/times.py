@@ -75,13 +75,14 @@ def local_date_from_instant(ts: Column | str, offset_ms: int = CST_OFFSET_MS) ->
 
 def ymd_key(d: Column) -> Column:
     """A date as ``yyyyMMdd``, built from its fields."""
-    return F.format_string("%04d%02d%02d", F.year(d), F.month(d), F.dayofmonth(d))
+    return F.when(d.isNotNull(), F.format_string("%04d%02d%02d", F.year(d), F.month(d), F.dayofmonth(d)))
 
 
 def hour_key(ms: Column | str, offset_ms: int = CST_OFFSET_MS) -> Column:
     """Epoch milliseconds as a ``yyyyMMddHH`` Shanghai hour key; null when null."""
     t = wall_clock_from_millis(ms, offset_ms)
-    return F.format_string("%04d%02d%02d%02d", F.year(t), F.month(t), F.dayofmonth(t), F.hour(t))
+    return F.when(t.isNotNull(),
+                  F.format_string("%04d%02d%02d%02d", F.year(t), F.month(t), F.dayofmonth(t), F.hour(t)))
 
 
 def day_key_from_millis(ms: Column | str, offset_ms: int = CST_OFFSET_MS) -> Column:
@@ -103,7 +104,7 @@ _TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 def strict_date(text: Column | str) -> Column:
     """Parse ``yyyy-MM-dd`` strictly after trimming U+0020; null when it is not a real date."""
     s = F.trim(_col(text))
-    return F.when(s.rlike(_DAY_SHAPE), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(_DAY_SHAPE), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def strict_datetime_parts(text: Column | str) -> tuple[Column, Column, Column, Column]:
@@ -113,7 +114,7 @@ def strict_datetime_parts(text: Column | str) -> tuple[Column, Column, Column, C
     h = F.substring(s, 12, 2).cast("int")
     mi = F.substring(s, 15, 2).cast("int")
     se = F.substring(s, 18, 2).cast("int")
-    d = F.try_to_date(F.substring(s, 1, 10), F.lit("yyyy-MM-dd"))
+    d = F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd")
     ok = ok_shape & d.isNotNull() & (h <= 23) & (mi <= 59) & (se <= 59)
     return (F.when(ok, d), F.when(ok, h), F.when(ok, mi), F.when(ok, se))
 

@@ -185,3 +185,14 @@ def explode_items(valid: DataFrame, keep: tuple[str, ...] = ("topic", "partition
                         F.posexplode("items").alias("item_index", "item")).select(
         *keep, F.col("item_index").cast("int").alias("item_index"), "user_id", "begintime",
         F.col("item.system").alias("system"), F.col("item.amount").alias("amount"))
+
+
+def valid_typed_items(items: DataFrame) -> DataFrame:
+    """Items of already-typed requests that pass the request checks.
+
+    ``items`` has one row per item with ``user_id``, ``begintime``, ``system``
+    and ``amount``; an item is kept when its request has a non-zero user and a
+    begin time in years 1 to 9999, as for decoded messages.
+    """
+    return items.where(F.col("user_id").isNotNull() & (F.col("user_id") != 0)
+                       & F.col("begintime").isNotNull() & in_report_range(F.col("begintime")))
