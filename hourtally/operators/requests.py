@@ -98,18 +98,36 @@ def _decoded_items(data: Column) -> Column:
     return F.transform(elems, one)
 
 
+# The variant schema of a regular request: known keys only, integers where
+# longs belong and strings where strings belong, nulls allowed. Records with
+# this shape are decoded by one typed cast; all others take the exact path.
+_ITEM_FIELD = r"(system: (STRING|VOID), transactionsum: (BIGINT|VOID)|system: (STRING|VOID)|transactionsum: (BIGINT|VOID))"
+REGULAR_SHAPE = (r"^OBJECT<(begintime: (BIGINT|VOID), )?data: ARRAY<OBJECT<" + _ITEM_FIELD + r">>"
+                 r"(, day: (STRING|VOID))?(, endtime: (BIGINT|VOID))?(, userId: (BIGINT|VOID))?>$")
+_REGULAR_TYPE = ("struct<userId:bigint,day:string,begintime:bigint,endtime:bigint,"
+                 "data:array<struct<system:string,transactionsum:bigint>>>")
+
+
 def decode_requests(messages: DataFrame, value_col: str = "value", keep: tuple[str, ...] | None = None) -> DataFrame:
     """Decode messages; keeps ``keep`` columns (default: all) and adds request fields and ``reason``.
 
-    Decoding runs as staged projections (parse, then field coercion, then the
-    verdict) and is closed by a generator, so the optimizer cannot copy the
-    JSON parse into filters placed above it: every message is parsed exactly
-    once whatever is done with the result.
+    Each message is parsed once to a variant. Its variant schema tells
+    whether it is a regular request; regular ones (nearly all traffic) are
+    cast in one step to a typed struct, and only irregular ones go through
+    the per-field and per-item checks. Decoding runs as staged projections
+    closed by a generator, so the optimizer cannot copy the JSON parse into
+    filters placed above it: every message is parsed exactly once.
     """
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     keep_cols = [c for c in (messages.columns if keep is None else keep)]
     parsed = F.from_json(F.col(value_col), "variant", {"allowSingleQuotes": "false"})
-    stage1 = messages.select(*keep_cols, F.try_variant_get(parsed, "$", "map<string,variant>").alias("_obj"))
+    stage0 = messages.select(*keep_cols, parsed.alias("_v"))
+    v = F.col("_v")
+    regular = F.coalesce(F.schema_of_variant(v).rlike(REGULAR_SHAPE), F.lit(False))
+    stage1 = stage0.select(
+        *keep_cols, regular.alias("_regular"),
+        F.when(regular, F.try_variant_get(v, "$", _REGULAR_TYPE)).alias("_typed"),
+        F.when(~regular, F.try_variant_get(v, "$", "map<string,variant>")).alias("_obj"))
 
     obj = F.col("_obj")
     user, user_bad = _long_value(obj.getItem("userId"), empty_as_zero=True)
@@ -120,7 +138,7 @@ def decode_requests(messages: DataFrame, value_col: str = "value", keep: tuple[s
     data_missing = data.isNull() | _is_json_null(data)
     elems = F.try_variant_get(data, "$", "array<variant>")
     stage2 = stage1.select(
-        *keep_cols,
+        *keep_cols, "_regular", "_typed",
         obj.isNull().alias("_malformed"),
         F.exists(F.map_keys(obj), lambda k: ~k.isin(*REQUEST_KEYS)).alias("_unknown_top"),
         (user_bad | day_bad | begin_bad | end_bad | (~data_missing & elems.isNull())).alias("_bad_top"),
@@ -130,26 +148,40 @@ def decode_requests(messages: DataFrame, value_col: str = "value", keep: tuple[s
     )
 
     items = F.col("_items")
-    unknown = F.col("_unknown_top") | F.coalesce(F.exists(items, lambda e: e["unknown"]), F.lit(False))
-    bad_items = F.coalesce(
-        F.exists(items, lambda e: (~e["is_null"] & ~e["is_object"]) | e["bad"]), F.lit(False))
-    begin_c = F.col("_begin")
-    reason = (F.when(F.col("_malformed"), F.lit("malformed"))
+    typed = F.col("_typed")
+    t_data = typed["data"]
+    is_regular = F.col("_regular")
+    user_c = F.when(is_regular, F.coalesce(typed["userId"], F.lit(0).cast("bigint"))).otherwise(F.col("_user"))
+    begin_c = F.when(is_regular, typed["begintime"]).otherwise(F.col("_begin"))
+    has_null_item = F.when(is_regular, F.size(t_data) != F.size(F.array_compact(t_data))).otherwise(
+        F.coalesce(F.exists(items, lambda e: e["is_null"]), F.lit(False)))
+    unknown = ~is_regular & (F.col("_unknown_top") | F.coalesce(F.exists(items, lambda e: e["unknown"]), F.lit(False)))
+    bad_type = ~is_regular & (F.col("_bad_top") | F.coalesce(
+        F.exists(items, lambda e: (~e["is_null"] & ~e["is_object"]) | e["bad"]), F.lit(False)))
+    reason = (F.when(~is_regular & F.col("_malformed"), F.lit("malformed"))
                .when(unknown, F.lit("unknown_field"))
-               .when(F.col("_bad_top") | bad_items, F.lit("bad_type"))
-               .when(F.col("_user") == 0, F.lit("no_user"))
-               .when(F.col("_no_items"), F.lit("no_items"))
+               .when(bad_type, F.lit("bad_type"))
+               .when(user_c == 0, F.lit("no_user"))
+               .when(~is_regular & F.col("_no_items"), F.lit("no_items"))
                .when(begin_c.isNull() | ~in_report_range(begin_c), F.lit("bad_time"))
-               .when(F.coalesce(F.exists(items, lambda e: e["is_null"]), F.lit(False)), F.lit("null_item")))
-    stage3 = stage2.select(*keep_cols, "_user", "_day", "_begin", "_end", "_items", reason.alias("reason"))
+               .when(has_null_item, F.lit("null_item")))
+    stage3 = stage2.select(
+        *keep_cols, user_c.alias("_user"),
+        F.when(is_regular, typed["day"]).otherwise(F.col("_day")).alias("_day"),
+        begin_c.alias("_begin"),
+        F.when(is_regular, typed["endtime"]).otherwise(F.col("_end")).alias("_end"),
+        "_regular", "_typed", "_items", reason.alias("reason"))
 
     ok = F.col("reason").isNull()
-    out_items = F.transform(items, lambda e: F.struct(e["system"].alias("system"), e["amount"].alias("amount")))
+    regular_items = F.transform(F.col("_typed")["data"], lambda e: F.struct(
+        e["system"].alias("system"), F.coalesce(e["transactionsum"], F.lit(0).cast("bigint")).alias("amount")))
+    other_items = F.transform(items, lambda e: F.struct(e["system"].alias("system"), e["amount"].alias("amount")))
+    out_items = F.when(F.col("_regular"), regular_items).otherwise(other_items)
     verdict = F.struct(
         *[F.col(c) for c in keep_cols],
         F.when(ok, F.col("_user")).alias("user_id"),
         F.when(ok, F.col("_day")).alias("day"),
-        F.when(ok, begin_c).alias("begintime"),
+        F.when(ok, F.col("_begin")).alias("begintime"),
         F.when(ok, F.col("_end")).alias("endtime"),
         F.when(ok, out_items).cast(ITEM_TYPE).alias("items"),
         F.col("reason"),

@@ -15,7 +15,7 @@ from hourtally.operators import requests as R
 from hourtally.plans.transaction_job import JobTarget, run_transaction_batch
 from hourtally.session import apply_job_conf, new_run_dir
 from hourtally.sinks.tables import read_amount_tables
-from hourtally.sources.tables import read_table
+from hourtally.sources.tables import balance_scan, read_table
 
 MESSAGE_COLUMNS = ("topic", "partition", "offset", "kafka_ts", "value")
 
@@ -23,7 +23,7 @@ MESSAGE_COLUMNS = ("topic", "partition", "offset", "kafka_ts", "value")
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic records with a fixed column set."""
     apply_job_conf(spark)
-    return read_table(spark, data_dir, "request_messages").select(*MESSAGE_COLUMNS)
+    return balance_scan(read_table(spark, data_dir, "request_messages").select(*MESSAGE_COLUMNS))
 
 
 def decoded(spark: SparkSession, data_dir: str, keep=("topic", "partition", "offset")) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourtally.operators import words as W
 from hourtally.session import apply_job_conf
-from hourtally.sources.tables import read_table
+from hourtally.sources.tables import balance_scan, read_table
 
 
 def text_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_job_conf(spark)
-    return read_table(spark, data_dir, "text_messages").select("topic", "partition", "offset", "kafka_ts", "value")
+    return balance_scan(
+        read_table(spark, data_dir, "text_messages").select("topic", "partition", "offset", "kafka_ts", "value"))
 
 
 def split_words(spark: SparkSession, data_dir: str) -> DataFrame:
