@@ -47,13 +47,23 @@ def epoch_micros(ts: Column | str) -> Column:
 
 
 def ntz_epoch_micros(ts_ntz: Column | str) -> Column:
-    """Microseconds since the epoch of a ``TIMESTAMP_NTZ`` read as UTC."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_NTZ_EPOCH), _col(ts_ntz))
+    """Microseconds since the epoch of a ``TIMESTAMP_NTZ`` read as UTC.
+
+    Built from the value's date and clock fields, which do not depend on the
+    session time zone (a cast to ``TIMESTAMP`` would).
+    """
+    t = _col(ts_ntz)
+    day_us = F.unix_date(t.cast("date")).cast("bigint") * F.lit(86_400_000_000)
+    clock_us = (F.hour(t).cast("bigint") * F.lit(3_600_000_000) + F.minute(t).cast("bigint") * F.lit(60_000_000)
+                + (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("bigint"))
+    return day_us + clock_us
 
 
 def ntz_epoch_millis(ts_ntz: Column | str) -> Column:
     """Epoch milliseconds of a ``TIMESTAMP_NTZ`` read as UTC, microseconds cut."""
-    return F.timestamp_diff("MILLISECOND", F.expr(_NTZ_EPOCH), _col(ts_ntz))
+    us = ntz_epoch_micros(ts_ntz)
+    whole = (us - F.pmod(us, F.lit(1000))).cast("decimal(20,0)")
+    return (whole / F.lit(1000)).cast("bigint")
 
 
 def wall_clock_from_instant(ts: Column | str, offset_ms: int = CST_OFFSET_MS) -> Column:
@@ -78,6 +88,18 @@ def ymd_key(d: Column) -> Column:
     return F.when(d.isNotNull(), F.format_string("%04d%02d%02d", F.year(d), F.month(d), F.dayofmonth(d)))
 
 
+def hour_number(ms: Column | str, offset_ms: int = CST_OFFSET_MS) -> Column:
+    """Whole local hours since 1970-01-01 00:00 local time: a compact numeric hour key."""
+    return F.floor((_col(ms) + F.lit(offset_ms)) / F.lit(MS_PER_HOUR)).cast("bigint")
+
+
+def hour_key_from_number(hours: Column | str) -> Column:
+    """The ``yyyyMMddHH`` text of an hour number from ``hour_number``."""
+    t = F.timestamp_add("HOUR", _col(hours), F.expr(_NTZ_EPOCH))
+    return F.when(t.isNotNull(),
+                  F.format_string("%04d%02d%02d%02d", F.year(t), F.month(t), F.dayofmonth(t), F.hour(t)))
+
+
 def hour_key(ms: Column | str, offset_ms: int = CST_OFFSET_MS) -> Column:
     """Epoch milliseconds as a ``yyyyMMddHH`` Shanghai hour key; null when null."""
     t = wall_clock_from_millis(ms, offset_ms)

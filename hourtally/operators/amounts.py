@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourtally.functions.fields import pad_user_id
-from hourtally.functions.times import hour_key
+from hourtally.functions.times import hour_key_from_number, hour_number
 from hourtally.operators.ordering import global_position
 
 AGG_COLUMNS = ("user_id", "hour_key", "system", "amount")
@@ -36,12 +36,16 @@ def sum_by_user_hour_system(items: DataFrame) -> DataFrame:
     user's rows are combined on the map side; the key includes hour and
     system, which spreads even a user with a third of all rows over many
     reducers.
+
+    Rows are grouped on numeric keys (user id, hour number) and the padded
+    user key and ``yyyyMMddHH`` text are made once per group after the
+    aggregate; both mappings are one-to-one, so the groups are the same and
+    the shuffle carries two longs instead of two strings.
     """
-    keyed = items.select(
-        pad_user_id("user_id").alias("user_id"),
-        hour_key("begintime").alias("hour_key"),
-        "system", "amount")
-    return keyed.groupBy("user_id", "hour_key", "system").agg(F.sum("amount").alias("amount"))
+    keyed = items.select("user_id", hour_number("begintime").alias("_hour"), "system", "amount")
+    agg = keyed.groupBy("user_id", "_hour", "system").agg(F.sum("amount").alias("amount"))
+    return agg.select(pad_user_id("user_id").alias("user_id"), hour_key_from_number("_hour").alias("hour_key"),
+                      "system", "amount")
 
 
 def _with_day_parts(agg: DataFrame) -> DataFrame:

@@ -109,3 +109,16 @@ def test_extract_and_export_json(spark):
     ex = _one(spark, "a bigint, b string", [(1, 'q"\\\n'), (None, None)])
     assert [r[0] for r in FL.export_json(ex, ("a", "b")).select("json").collect()] == [
         '{"a":1,"b":"q\\"\\\\\\n"}', '{"a":null,"b":null}']
+
+
+def test_ntz_epoch_ignores_session_zone(spark):
+    # A summer and a winter wall time, read as UTC.
+    df = _one(spark, "t timestamp_ntz", [(dt.datetime(2024, 7, 1, 12, 30, 5, 123456),),
+                                         (dt.datetime(2024, 1, 1, 0, 0, 0, 999),), (dt.datetime(1969, 12, 31, 23, 59, 59, 999999),)])
+    want = [1719837005123, 1704067200000, -1]
+    for zone in ("UTC", "America/New_York", "Asia/Shanghai"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            assert [r[0] for r in df.select(TM.ntz_epoch_millis("t")).collect()] == want, zone
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
