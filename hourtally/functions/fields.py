@@ -111,22 +111,31 @@ def variant_as_integer(v: Column) -> Column:
     return F.when(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.try_variant_get(v, "$", "bigint"))
 
 
+def _last_value(entries: Column, key: str) -> Column:
+    """The value of the last entry named ``key`` (a repeated key keeps its last value)."""
+    return F.try_element_at(F.filter(entries, lambda e: e["key"] == key), F.lit(-1))["value"]
+
+
 def extract_json_fields(df: DataFrame, col: str = "attrs", text_keys: tuple[str, ...] = ("channel",),
                         int_keys: tuple[str, ...] = ("retry",), count_col: str = "key_count") -> DataFrame:
     """Open schemaless JSON attributes and pull out top-level keys by literal name.
 
-    Keys are case-sensitive literals, not paths. Text keys give strings as they
-    are and other values as compact JSON; integer keys give a long only for a
-    whole-number literal. ``count_col`` counts the distinct top-level keys.
+    Keys are case-sensitive literals, not paths. Text keys give strings as
+    they are and other values as compact JSON in their original key order;
+    integer keys give a long only for a whole-number literal. ``count_col``
+    counts the distinct top-level keys. Text that is not one complete object
+    (single or double quotes) gives null everywhere.
     """
-    df = df.withColumn("_attrs_map", lenient_json_object(col))
-    m = F.col("_attrs_map")
+    as_text = F.from_json(F.col(col), "map<string,string>", {"allowSingleQuotes": "true"})
+    df = df.withColumn("_attrs_text", F.map_entries(as_text)).withColumn("_attrs_map", lenient_json_object(col))
+    entries, m = F.col("_attrs_text"), F.col("_attrs_map")
     for k in text_keys:
-        df = df.withColumn(k, variant_as_text(m.getItem(k)))
+        df = df.withColumn(k, _last_value(entries, k))
     for k in int_keys:
         df = df.withColumn(k, variant_as_integer(m.getItem(k)))
-    return df.withColumn(count_col, F.size(F.map_keys(m)).cast("int")).withColumn(
-        count_col, F.when(m.isNotNull(), F.col(count_col))).drop("_attrs_map")
+    return (df.withColumn(count_col, F.size(F.array_distinct(F.transform(entries, lambda e: e["key"]))).cast("int"))
+              .withColumn(count_col, F.when(entries.isNotNull(), F.col(count_col)))
+              .drop("_attrs_map", "_attrs_text"))
 
 
 def compact_json(*cols: str) -> Column:
