@@ -30,6 +30,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def floor_div(x: Column, n: int) -> Column:
+    """Exact floor division of a long column by a positive constant."""
+    return F.floor(x.cast("decimal(20,0)") / F.lit(n)).cast("bigint")
+
+
 def in_report_range(ms: Column | str) -> Column:
     """True when epoch milliseconds fall in years 1 to 9999 of Shanghai time."""
     m = _col(ms)
@@ -74,13 +79,13 @@ def wall_clock_from_instant(ts: Column | str, offset_ms: int = CST_OFFSET_MS) ->
 
 def local_date_from_millis(ms: Column | str, offset_ms: int = CST_OFFSET_MS) -> Column:
     """The Shanghai calendar date of epoch milliseconds."""
-    return F.date_from_unix_date(F.floor((_col(ms) + F.lit(offset_ms)) / F.lit(MS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(floor_div(_col(ms) + F.lit(offset_ms), MS_PER_DAY).cast("int"))
 
 
 def local_date_from_instant(ts: Column | str, offset_ms: int = CST_OFFSET_MS) -> Column:
     """The Shanghai calendar date of an instant."""
     us = epoch_micros(ts) + F.lit(offset_ms * 1000)
-    return F.date_from_unix_date(F.floor(us / F.lit(MS_PER_DAY * 1000)).cast("int"))
+    return F.date_from_unix_date(floor_div(us, MS_PER_DAY * 1000).cast("int"))
 
 
 def ymd_key(d: Column) -> Column:
@@ -90,7 +95,7 @@ def ymd_key(d: Column) -> Column:
 
 def hour_number(ms: Column | str, offset_ms: int = CST_OFFSET_MS) -> Column:
     """Whole local hours since 1970-01-01 00:00 local time: a compact numeric hour key."""
-    return F.floor((_col(ms) + F.lit(offset_ms)) / F.lit(MS_PER_HOUR)).cast("bigint")
+    return floor_div(_col(ms) + F.lit(offset_ms), MS_PER_HOUR)
 
 
 def hour_key_from_number(hours: Column | str) -> Column:

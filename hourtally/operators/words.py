@@ -68,11 +68,8 @@ def heavy_hitters(lines: DataFrame, share: float = 0.005, value_col: str = "valu
     """Words whose count exceeds ``share`` of all tokens, with their count.
 
     Counts are exact (partial aggregation, then one shuffle of distinct words),
-    which is within any error bound; the total is a one-row aggregate joined
-    back by broadcast.
+    which is within any error bound; the token total is a scalar subquery.
     """
     counts = word_count(lines, value_col)
-    total = counts.agg(F.sum("n").alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-                  .where(F.col("n") > F.col("_total") * F.lit(share))
-                  .select("word", F.col("n").alias("n_est")))
+    total = counts.agg(F.sum("n"))
+    return counts.where(F.col("n") > total.scalar() * F.lit(share)).select("word", F.col("n").alias("n_est"))
