@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -136,21 +136,26 @@ def hourly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
                                           F.sum("amount").alias("amount")))
 
 
-# HyperLogLog++ relative standard deviation: 1% keeps every estimate well inside 5%.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch size. Small groups stay in the sketch's exact coupon
+# lists; large ones get a relative standard error of about 1.04 / 2**6 = 1.6%.
+HLL_LG_K = 12
+
+
+def distinct_estimate(col: str) -> Column:
+    """Mergeable distinct-count sketch of a column, estimated as a long."""
+    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_K))).cast("bigint")
 
 
 def approx_distinct_users_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     items = T.explode_items(spark, data_dir)
     return (items.select(hour_key("begintime").alias("hour_key"), "user_id")
-                 .groupBy("hour_key").agg(F.approx_count_distinct("user_id", DISTINCT_RSD).alias("users_est")))
+                 .groupBy("hour_key").agg(distinct_estimate("user_id").alias("users_est")))
 
 
 def approx_distinct_users_by_system_day(spark: SparkSession, data_dir: str) -> DataFrame:
     items = T.explode_items(spark, data_dir)
     return (items.select("system", ymd_key(local_date_from_millis("begintime")).alias("day_key"), "user_id")
-                 .groupBy("system", "day_key")
-                 .agg(F.approx_count_distinct("user_id", DISTINCT_RSD).alias("users_est")))
+                 .groupBy("system", "day_key").agg(distinct_estimate("user_id").alias("users_est")))
 
 
 # Percentile sketch accuracy: rank error at most 1/accuracy of the item count.
