@@ -122,3 +122,40 @@ def frame(content: bytes):
             line = line[:-1]
         out.append((pos, line, True, i + 1))
         pos = i + 1
+
+
+def watched_group(path, sources):
+    """The group watching ``path``: its directory holds it directly and its regex matches the whole name."""
+    directory, _, name = path.rpartition("/")
+    for s in sources:
+        if s["directory"] == directory and re.fullmatch(s["file_regex"], name):
+            return s
+    return None
+
+
+def tail(listings, sources, positions, idle_ms=120_000):
+    """Replay a tailer listing by listing: delivered lines and final (position, path) per file id."""
+    pos = {p["file_id"]: p["pos"] for p in positions}
+    instants = sorted({r["listed_at"] for r in listings})
+    first = instants[0]
+    delivered, last = [], {}
+    for at in instants:
+        for r in sorted((r for r in listings if r["listed_at"] == at), key=lambda r: r["file_id"]):
+            g = watched_group(r["path"], sources)
+            if g is None:
+                continue
+            content = bytes(r["content"])
+            fid = r["file_id"]
+            if fid not in pos:
+                start = len(content) if (at == first and g["skip_to_end"]) else 0
+            else:
+                start = 0 if pos[fid] > len(content) else pos[fid]
+            idle = (at - r["modification_time"]).total_seconds() * 1000 > idle_ms
+            end = start
+            for off, line, term, stop in frame(content[start:]):
+                if term or idle:
+                    delivered.append((fid, at, start + off, line, r["path"], g["group_name"]))
+                    end = start + stop
+            pos[fid] = end
+            last[fid] = (end, r["path"], at)
+    return delivered, last

@@ -154,3 +154,78 @@ def test_unknown_keys(spark, sf001, truth):
                 want[("item", k)] += 1
     got = {(r["level"], r["key"]): r["records"] for r in RP.unknown_key_report(spark, sf001).collect()}
     assert got == dict(want)
+
+
+def _agg(truth):
+    it = truth["items"]
+    return it.groupby(["user_id", "hour_key", "sk"])["amount"].sum().reset_index()
+
+
+def test_envelopes(spark, sf001, truth):
+    agg = _agg(truth)
+    want = {}
+    for u, g in agg.groupby("user_id"):
+        rows = sorted(((r.hour_key, r.sk != NULL_SYSTEM, r.sk.encode("utf-8") if r.sk != NULL_SYSTEM else b"",
+                        None if r.sk == NULL_SYSTEM else r.sk, int(r.amount)) for r in g.itertuples()))
+        items = [json.dumps({"hour_key": h, "system": s, "amount": a}, separators=(",", ":"), ensure_ascii=False)
+                 for h, _, _, s, a in rows]
+        want[u] = "{data:[" + ",".join(items) + "]}"
+    got = {r["user_id"]: r["envelope"] for r in RP.hourly_json_envelopes(spark, sf001).collect()}
+    assert got == want
+
+
+def test_name_variants_and_day_collisions(spark, sf001, truth):
+    import unicodedata
+    it = truth["items"]
+    named = it[it["sk"] != NULL_SYSTEM].copy()
+    named["canonical"] = named["sk"].map(lambda s: unicodedata.normalize("NFC", s).strip().lower())
+    want = {}
+    for c, g in named.groupby("canonical"):
+        if g["sk"].nunique() >= 2:
+            want[c] = (g["sk"].nunique(), len(g), int(g["amount"].sum()))
+    got = {r["canonical"]: (r["variants"], r["items"], r["amount"])
+           for r in RP.system_name_variants(spark, sf001).collect()}
+    assert got == want
+    agg = _agg(truth)
+    agg["day"] = agg["hour_key"].str[6:8]
+    agg["day_key"] = agg["hour_key"].str[:8]
+    want = {}
+    for (u, d), g in agg.groupby(["user_id", "day"]):
+        if g["day_key"].nunique() >= 2:
+            want[(u, d)] = (g["day_key"].nunique(), int(g["amount"].sum()), g["day_key"].min(), g["day_key"].max())
+    got = {(r["user_id"], r["day"]): (r["months"], r["amount"], r["first_day_key"], r["last_day_key"])
+           for r in RP.day_collision_report(spark, sf001).collect()}
+    assert got == want
+
+
+def test_reconciliation(spark, sf001, truth):
+    it = truth["items"]
+    rows = {r["output"]: (r["rows"], r["amount_total"]) for r in RP.amount_reconciliation(spark, sf001).collect()}
+    total = int(it["amount"].sum())
+    assert len(rows) == 10 and {t for _, t in rows.values()} == {total}
+    assert rows["explode_items"][0] == len(it)
+    n = len(_agg(truth))
+    for k in ("sum_by_user_hour_system", "user_hour_deltas", "user_day_deltas", "user_system_hour_deltas",
+              "user_system_day_deltas", "user_system_hour_totals"):
+        assert rows[k][0] == n
+
+
+def test_import_amounts_by_hour(spark, sf001):
+    import re as _re
+    from hourtally.plans import imports as IM
+    rows = spark.read.parquet(f"{sf001}/amount_imports.parquet").collect()
+
+    def strict(s):
+        if s is None or not _re.fullmatch(r"[+-]?\d+", s):
+            return 0
+        n = int("".join(str(int(ch)) if ch.isdigit() else ch for ch in s))
+        return n if -(2 ** 63) <= n < 2 ** 63 else 0
+
+    want = {}
+    for r in rows:
+        u = strict(r["user_ref"])
+        if u != 0 and r["hour_key"] is not None and _re.fullmatch(r"[0-9]{10}", r["hour_key"]):
+            k = (_pad(u), r["hour_key"], r["system"])
+            want[k] = want.get(k, 0) + strict(r["amount_text"])
+    got = {(r["user_id"], r["hour_key"], r["system"]): r["amount"] for r in IM.import_amounts_by_hour(spark, sf001).collect()}
+    assert got == want
