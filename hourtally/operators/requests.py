@@ -28,6 +28,8 @@ misspelt key ``transationSum``, which producers send and the job accepts.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,26 +110,19 @@ _REGULAR_TYPE = ("struct<userId:bigint,day:string,begintime:bigint,endtime:bigin
                  "data:array<struct<system:string,transactionsum:bigint>>>")
 
 
-def decode_requests(messages: DataFrame, value_col: str = "value", keep: tuple[str, ...] | None = None) -> DataFrame:
-    """Decode messages; keeps ``keep`` columns (default: all) and adds request fields and ``reason``.
+@functools.lru_cache(maxsize=8)
+def _decode_stages(value_col: str) -> tuple[Column, list[Column], list[Column], list[Column], list[Column]]:
+    """The decode expressions, stage by stage, without the carried columns.
 
-    Each message is parsed once to a variant. Its variant schema tells
-    whether it is a regular request; regular ones (nearly all traffic) are
-    cast in one step to a typed struct, and only irregular ones go through
-    the per-field and per-item checks. Decoding runs as staged projections
-    closed by a generator, so the optimizer cannot copy the JSON parse into
-    filters placed above it: every message is parsed exactly once.
+    They are unresolved expressions that name their inputs, so they are built
+    once per process and reused by every plan that decodes messages.
     """
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    keep_cols = [c for c in (messages.columns if keep is None else keep)]
-    parsed = F.from_json(F.col(value_col), "variant", {"allowSingleQuotes": "false"})
-    stage0 = messages.select(*keep_cols, parsed.alias("_v"))
+    parsed = F.from_json(F.col(value_col), "variant", {"allowSingleQuotes": "false"}).alias("_v")
     v = F.col("_v")
     regular = F.coalesce(F.schema_of_variant(v).rlike(REGULAR_SHAPE), F.lit(False))
-    stage1 = stage0.select(
-        *keep_cols, regular.alias("_regular"),
-        F.when(regular, F.try_variant_get(v, "$", _REGULAR_TYPE)).alias("_typed"),
-        F.when(~regular, F.try_variant_get(v, "$", "map<string,variant>")).alias("_obj"))
+    stage1 = [regular.alias("_regular"),
+              F.when(regular, F.try_variant_get(v, "$", _REGULAR_TYPE)).alias("_typed"),
+              F.when(~regular, F.try_variant_get(v, "$", "map<string,variant>")).alias("_obj")]
 
     obj = F.col("_obj")
     user, user_bad = _long_value(obj.getItem("userId"), empty_as_zero=True)
@@ -137,15 +132,15 @@ def decode_requests(messages: DataFrame, value_col: str = "value", keep: tuple[s
     data = obj.getItem("data")
     data_missing = data.isNull() | _is_json_null(data)
     elems = F.try_variant_get(data, "$", "array<variant>")
-    stage2 = stage1.select(
-        *keep_cols, "_regular", "_typed",
+    stage2 = [
+        F.col("_regular"), F.col("_typed"),
         obj.isNull().alias("_malformed"),
         F.exists(F.map_keys(obj), lambda k: ~k.isin(*REQUEST_KEYS)).alias("_unknown_top"),
         (user_bad | day_bad | begin_bad | end_bad | (~data_missing & elems.isNull())).alias("_bad_top"),
         user.alias("_user"), day.alias("_day"), begin.alias("_begin"), end.alias("_end"),
         (data_missing | (F.size(elems) == 0)).alias("_no_items"),
         _decoded_items(data).alias("_items"),
-    )
+    ]
 
     items = F.col("_items")
     typed = F.col("_typed")
@@ -165,28 +160,46 @@ def decode_requests(messages: DataFrame, value_col: str = "value", keep: tuple[s
                .when(~is_regular & F.col("_no_items"), F.lit("no_items"))
                .when(begin_c.isNull() | ~in_report_range(begin_c), F.lit("bad_time"))
                .when(has_null_item, F.lit("null_item")))
-    stage3 = stage2.select(
-        *keep_cols, user_c.alias("_user"),
-        F.when(is_regular, typed["day"]).otherwise(F.col("_day")).alias("_day"),
-        begin_c.alias("_begin"),
-        F.when(is_regular, typed["endtime"]).otherwise(F.col("_end")).alias("_end"),
-        "_regular", "_typed", "_items", reason.alias("reason"))
+    stage3 = [user_c.alias("_user"),
+              F.when(is_regular, typed["day"]).otherwise(F.col("_day")).alias("_day"),
+              begin_c.alias("_begin"),
+              F.when(is_regular, typed["endtime"]).otherwise(F.col("_end")).alias("_end"),
+              F.col("_regular"), F.col("_typed"), F.col("_items"), reason.alias("reason")]
 
     ok = F.col("reason").isNull()
     regular_items = F.transform(F.col("_typed")["data"], lambda e: F.struct(
         e["system"].alias("system"), F.coalesce(e["transactionsum"], F.lit(0).cast("bigint")).alias("amount")))
     other_items = F.transform(items, lambda e: F.struct(e["system"].alias("system"), e["amount"].alias("amount")))
     out_items = F.when(F.col("_regular"), regular_items).otherwise(other_items)
-    verdict = F.struct(
-        *[F.col(c) for c in keep_cols],
+    verdict = [
         F.when(ok, F.col("_user")).alias("user_id"),
         F.when(ok, F.col("_day")).alias("day"),
         F.when(ok, F.col("_begin")).alias("begintime"),
         F.when(ok, F.col("_end")).alias("endtime"),
         F.when(ok, out_items).cast(ITEM_TYPE).alias("items"),
         F.col("reason"),
-    )
-    return stage3.select(F.inline(F.array(verdict)))
+    ]
+    return parsed, stage1, stage2, stage3, verdict
+
+
+def decode_requests(messages: DataFrame, value_col: str = "value", keep: tuple[str, ...] | None = None) -> DataFrame:
+    """Decode messages; keeps ``keep`` columns (default: all) and adds request fields and ``reason``.
+
+    Each message is parsed once to a variant. Its variant schema tells
+    whether it is a regular request; regular ones (nearly all traffic) are
+    cast in one step to a typed struct, and only irregular ones go through
+    the per-field and per-item checks. Decoding runs as staged projections
+    closed by a generator, so the optimizer cannot copy the JSON parse into
+    filters placed above it: every message is parsed exactly once.
+    """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    keep_cols = list(messages.columns if keep is None else keep)
+    parsed, stage1, stage2, stage3, verdict = _decode_stages(value_col)
+    out = (messages.select(*keep_cols, parsed)
+                   .select(*keep_cols, *stage1)
+                   .select(*keep_cols, *stage2)
+                   .select(*keep_cols, *stage3))
+    return out.select(F.inline(F.array(F.struct(*[F.col(c) for c in keep_cols], *verdict))))
 
 
 PARSED_COLUMNS = ("topic", "partition", "offset", "user_id", "day", "begintime", "endtime", "items", "reason")
