@@ -97,6 +97,12 @@ def lenient_json_object(text: Column | str) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
+def lenient_json_list(text: Column | str) -> Column:
+    """Parse one JSON array, single or double quoted, into ``array<variant>``; null otherwise."""
+    v = F.from_json(_col(text), "variant", {"allowSingleQuotes": "true"})
+    return F.try_variant_get(v, "$", "array<variant>")
+
+
 def variant_as_text(v: Column) -> Column:
     """A JSON value as text: strings as they are, other values as compact JSON."""
     kind = F.schema_of_variant(v)

@@ -123,3 +123,9 @@ def test_ntz_epoch_ignores_session_zone(spark):
             assert [r[0] for r in df.select(TM.ntz_epoch_millis("t")).collect()] == want, zone
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_json_list(spark):
+    df = _one(spark, "t string", [("[1, 'a', {\"k\": 2}]",), ("{}",), (None,), ("[",)])
+    rows = df.select(F.transform(FL.lenient_json_list("t"), FL.variant_as_text).alias("x")).collect()
+    assert [r["x"] for r in rows] == [["1", "a", '{"k":2}'], None, None, None]
