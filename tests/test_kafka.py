@@ -18,6 +18,7 @@ def test_reader_options():
 
 
 def test_topic_records_projection(spark):
+    # Made-up Kafka rows, one a tombstone.
     schema = ("key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
               "timestampType int")
     ts = dt.datetime(2026, 2, 16, tzinfo=dt.timezone.utc)

@@ -7,6 +7,7 @@ from hourtally.plans import transactions as T
 
 
 def _plan(df):
+    df.sparkSession.catalog.clearCache()
     df.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         return df._jdf.queryExecution().executedPlan().toString()

@@ -17,6 +17,7 @@ def test_pad_ids(spark):
 
 
 def test_strict_long_and_blank(spark):
+    # Made-up dirty inputs: padding, fractions, overflow, Arabic-Indic digits, commas, a tab.
     df = _one(spark, "s string", [("+12",), (" 12 ",), ("1.5",), ("9223372036854775808",), (None,),
                                   ("١٢",), ("-9223372036854775808",), ("1,000",), ("\t",)])
     rows = df.select(FL.strict_long("s").alias("n"), FL.is_blank("s").alias("b")).collect()
@@ -99,6 +100,7 @@ def test_hour_key_ignores_session_zone(spark):
 
 
 def test_extract_and_export_json(spark):
+    # Made-up attribute texts, some deliberately malformed.
     df = _one(spark, "attrs string", [('{"channel": "app", "retry": 1, "note": "ok"}',), ("{'channel': 'web'}",),
                                       ('{"channel": {"a": 1}, "retry": "1", "channel": "x"}',), ("[1]",), (None,),
                                       ('{"Channel": "app", "retry": 2.0}',), ('{"channel": null',),

@@ -6,6 +6,7 @@ from hourtally.plans import words as PW
 
 
 def test_split_rule(spark):
+    # Made-up lines with irregular spacing.
     df = spark.createDataFrame([(" a  b  ",), ("",), ("   ",), ("a\tb",), (None,)], "value string")
     got = [r[0] for r in df.select(W.tokens("value")).collect()]
     assert got == [["", "a", "", "b"], [""], [], ["a\tb"], None]
