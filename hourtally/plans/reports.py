@@ -230,3 +230,27 @@ SELECT topic, "partition", make_timestamptz(epoch_us(kafka_ts) - (epoch_us(kafka
        CAST(coalesce(sum(strlen(value)), 0) AS BIGINT) AS value_bytes
 FROM request_messages GROUP BY ALL
 """
+
+
+def late_rewrite_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each Shanghai hour is rewritten by items that arrive later.
+
+    Per hour_key of valid items: items and amount; append_hours, the number
+    of distinct UTC append hours that delivered items to it (each is a batch
+    window that changes the hour again); late_items and late_amount, those
+    appended one hour or more after their begin time; last_append, the
+    latest append time.
+    """
+    d = R.valid_requests(T.decoded(spark, data_dir, keep=("kafka_ts",)))
+    items = R.explode_items(d, keep=("kafka_ts",))
+    delay = F.unix_millis("kafka_ts") - F.col("begintime")
+    late = delay >= 3_600_000
+    return (items.select(hour_key("begintime").alias("hour_key"), "amount", "kafka_ts",
+                         window_start("kafka_ts", 3600).alias("_append_hour"), late.alias("_late"))
+                 .groupBy("hour_key")
+                 .agg(F.count(F.lit(1)).alias("items"), F.sum("amount").alias("amount"),
+                      F.count_distinct("_append_hour").alias("append_hours"),
+                      F.count(F.when(F.col("_late"), 1)).alias("late_items"),
+                      F.coalesce(F.sum(F.when(F.col("_late"), F.col("amount"))), F.lit(0)).cast("bigint")
+                      .alias("late_amount"),
+                      F.max("kafka_ts").alias("last_append")))

@@ -229,3 +229,28 @@ def test_import_amounts_by_hour(spark, sf001):
             want[k] = want.get(k, 0) + strict(r["amount_text"])
     got = {(r["user_id"], r["hour_key"], r["system"]): r["amount"] for r in IM.import_amounts_by_hour(spark, sf001).collect()}
     assert got == want
+
+
+def test_late_rewrite_hours(spark, sf001):
+    rows = T.messages(spark, sf001).collect()
+    per = defaultdict(lambda: [0, 0, set(), 0, 0, None])
+    for r in rows:
+        reason, user, begin, its = decode(r["value"])
+        if reason is not None:
+            continue
+        ts = r["kafka_ts"]
+        ms = int(ts.timestamp() * 1000)
+        h = _hour_key(begin)
+        for _, amount in its:
+            p = per[h]
+            p[0] += 1
+            p[1] += amount
+            p[2].add(ms // 3_600_000)
+            if ms - begin >= 3_600_000:
+                p[3] += 1
+                p[4] += amount
+            p[5] = ts if p[5] is None or ts > p[5] else p[5]
+    want = {h: (a, b, len(c), d, e, f) for h, (a, b, c, d, e, f) in per.items()}
+    got = {r["hour_key"]: (r["items"], r["amount"], r["append_hours"], r["late_items"], r["late_amount"],
+                           r["last_append"]) for r in RP.late_rewrite_hours(spark, sf001).collect()}
+    assert got == want
