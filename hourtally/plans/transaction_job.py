@@ -18,7 +18,7 @@ from hourtally.operators.amounts import sum_by_user_hour_system
 from hourtally.operators.offsets import offset_ranges, upsert_offsets
 from hourtally.operators.requests import decode_requests, explode_items, valid_requests
 from hourtally.sinks.tables import write_amount_tables, write_quarantine
-from hourtally.sources.offsets import commit_snapshot, read_latest_snapshot
+from hourtally.sources.offsets import commit_snapshot, read_latest_snapshot, read_snapshot
 
 DASHBOARD_GROUP = "txn-dashboard"
 
@@ -66,12 +66,26 @@ def run_transaction_batch(messages: DataFrame, batch_id: int, target: JobTarget,
         write_quarantine(decoded.where(F.col("reason").isNotNull()), target.quarantine,
                          target.stream_id, batch_id)
         ranges = offset_ranges(decoded)
-        stored = read_latest_snapshot(spark, target.offsets, initial_offsets)
-        commit_snapshot(upsert_offsets(stored, ranges, target.group), target.offsets, batch_id)
+        stored = previous_offsets(spark, target, batch_id, initial_offsets)
+        commit_snapshot(upsert_offsets(stored, ranges, target.group), target.offsets, target.stream_id, batch_id)
     finally:
         decoded.unpersist()
 
 
+def previous_offsets(spark: SparkSession, target: JobTarget, batch_id: int,
+                     initial_offsets: DataFrame | None) -> DataFrame:
+    """The offsets committed by the batch before ``batch_id``: one snapshot read by its path.
+
+    Batch 0 of a stream starts from ``initial_offsets`` (or the newest snapshot
+    of an earlier stream under the same target, when there is one).
+    """
+    if batch_id > 0:
+        prev = read_snapshot(spark, target.offsets, target.stream_id, batch_id - 1)
+        if prev is not None:
+            return prev
+    return read_latest_snapshot(spark, target.offsets, initial_offsets, exclude=(target.stream_id, batch_id))
+
+
 def read_tables(spark: SparkSession, target: JobTarget, table: str) -> DataFrame:
     """One of the delta tables a job wrote, all batches."""
     return spark.read.parquet(f"{target.tables}/{table}")

@@ -30,18 +30,46 @@ def read_offsets(spark: SparkSession, path: str | None = None, jdbc_url: str | N
     return normalize_offsets(spark.read.parquet(path))
 
 
-def read_latest_snapshot(spark: SparkSession, store_dir: str, initial: DataFrame | None = None) -> DataFrame:
-    """The newest committed snapshot under ``store_dir``; ``initial`` (or empty) when none exists."""
+def snapshot_path(store_dir: str, stream_id: str, seq: int) -> str:
+    """Folder of one committed snapshot: one per stream and batch."""
+    return f"{store_dir}/stream_id={stream_id}/seq={seq:012d}"
+
+
+def read_snapshot(spark: SparkSession, store_dir: str, stream_id: str, seq: int) -> DataFrame | None:
+    """Snapshot ``seq`` of a stream, or None when it was never committed."""
+    try:
+        return normalize_offsets(spark.read.parquet(snapshot_path(store_dir, stream_id, seq)))
+    except AnalysisException:
+        return None
+
+
+def read_latest_snapshot(spark: SparkSession, store_dir: str, initial: DataFrame | None = None,
+                         exclude: tuple[str, int] | None = None) -> DataFrame:
+    """The newest committed snapshot under ``store_dir`` (any stream); ``initial`` (or empty) when none.
+
+    This lists every snapshot and is meant for readers and restarts; a running
+    stream reads its previous batch's snapshot by path instead. ``exclude``
+    names a (stream_id, seq) snapshot about to be rewritten, which must not be
+    read while it is overwritten.
+    """
+    empty = initial if initial is not None else spark.createDataFrame([], OFFSET_SCHEMA)
     try:
         snaps = spark.read.parquet(store_dir)
     except AnalysisException:
-        return initial if initial is not None else spark.createDataFrame([], OFFSET_SCHEMA)
-    latest = snaps.agg(F.max("seq").alias("seq"))
-    return normalize_offsets(snaps.join(F.broadcast(latest), "seq"))
+        return empty
+    if exclude is not None:
+        snaps = snaps.where(~((F.col("stream_id") == exclude[0]) & (F.col("seq") == exclude[1])))
+    if snaps.limit(1).count() == 0:
+        return empty
+    newest = snaps.agg(F.max(F.struct("seq", "stream_id")).alias("_newest"))
+    picked = snaps.join(F.broadcast(newest), F.struct("seq", "stream_id") == F.col("_newest"))
+    return normalize_offsets(picked)
+
 
+def commit_snapshot(offsets: DataFrame, store_dir: str, stream_id: str, seq: int) -> None:
+    """Store ``offsets`` as snapshot ``seq`` of a stream; rewriting the same ``seq`` is idempotent.
 
-def commit_snapshot(offsets: DataFrame, store_dir: str, seq: int) -> None:
-    """Store ``offsets`` as snapshot ``seq``; rewriting the same ``seq`` is idempotent."""
-    (offsets.select(*OFFSET_COLUMNS).coalesce(1).withColumn("seq", F.lit(seq).cast("bigint"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("seq").parquet(store_dir))
+    The table holds one row per group and partition, so it is written as one file.
+    """
+    offsets.select(*OFFSET_COLUMNS).coalesce(1).write.mode("overwrite").parquet(
+        snapshot_path(store_dir, stream_id, seq))
