@@ -20,6 +20,8 @@ from hourtally.streaming import transactions as ST
 from hourtally.streaming import words as SW
 
 SEGMENTS = 4
+# Files per trigger: enough for a whole segment, so a batch holds one or two segments.
+FILES_PER_TRIGGER = 64
 DRAIN = {"availableNow": True}
 
 
@@ -27,7 +29,7 @@ def _replay(spark: SparkSession, data_dir: str, table: str, label: str) -> tuple
     apply_job_conf(spark)
     root = new_run_dir(spark, label)
     write_topic_segments(read_table(spark, data_dir, table), f"{root}/topic", SEGMENTS)
-    return root, read_topic_segments(spark, f"{root}/topic")
+    return root, read_topic_segments(spark, f"{root}/topic", FILES_PER_TRIGGER)
 
 
 def _drain(query) -> None:
@@ -71,7 +73,7 @@ def transaction_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     half = SEGMENTS // 2
     for part in (range(0, half), range(half, SEGMENTS)):
         write_topic_segments(topic, f"{root}/topic", SEGMENTS, only=part)
-        stream = ST.resume_filter(read_topic_segments(spark, f"{root}/topic"), starts)
+        stream = ST.resume_filter(read_topic_segments(spark, f"{root}/topic", FILES_PER_TRIGGER), starts)
         _drain(ST.stream_transactions(stream, target, f"{root}/checkpoint", DRAIN, stored))
     t = spark.read.parquet(f"{target.tables}/transaction_user_system_hour")
     return (t.groupBy("user_id", F.concat("day_key", "hour").alias("hour_key"), "system")

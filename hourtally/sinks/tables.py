@@ -9,6 +9,8 @@ overwriting what an older one wrote.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +34,14 @@ def write_amount_tables(agg: DataFrame, target_dir: str, stream_id: str, batch_i
     """
     rows = with_delta_keys(agg).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for table, cols in DELTA_TABLES.items():
-            write_batch_partition(rows.select(*cols, "day_key"), f"{target_dir}/{table}", stream_id, batch_id)
+        rows.count()
+        # The four writes are independent jobs over the kept aggregate; submitting
+        # them together lets the scheduler run their tasks side by side.
+        with ThreadPoolExecutor(max_workers=len(DELTA_TABLES)) as pool:
+            futures = [pool.submit(write_batch_partition, rows.select(*cols, "day_key"), f"{target_dir}/{table}",
+                                   stream_id, batch_id) for table, cols in DELTA_TABLES.items()]
+            for f in futures:
+                f.result()
     finally:
         rows.unpersist()
 

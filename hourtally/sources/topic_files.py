@@ -10,6 +10,7 @@ tests drive the streaming jobs without a broker.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,21 +32,28 @@ def write_topic_segments(messages: DataFrame, path: str, segments: int,
                          only: range | None = None) -> list[str]:
     """Write ``segments`` folders of consecutive offsets, oldest first; returns their paths.
 
-    Within a segment each topic partition lands in exactly one file. ``only``
-    writes a subset (for example the segments that arrived since a stop).
+    The input is kept while the segments are cut from it. ``only`` writes a
+    subset (for example the segments that arrived since a stop).
     """
     staged = segment_of(messages.select("topic", "partition", "offset", "kafka_ts", "value"), segments)
+    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
     paths = []
-    for i in (only if only is not None else range(segments)):
-        p = f"{path}/seg-{i:05d}"
-        (staged.where(F.col("_segment") == i).drop("_segment")
-               .repartition("topic", "partition").sortWithinPartitions("topic", "partition", "offset")
-               .write.mode("overwrite").parquet(p))
-        paths.append(p)
+    try:
+        for i in (only if only is not None else range(segments)):
+            p = f"{path}/seg-{i:05d}"
+            staged.where(F.col("_segment") == i).drop("_segment").write.mode("overwrite").parquet(p)
+            paths.append(p)
+    finally:
+        staged.unpersist()
     return paths
 
 
 def read_topic_segments(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the segments under ``path`` in the order they were written."""
+    """Stream the segments under ``path`` in the order they were written.
+
+    Files are taken oldest first. Every file of a segment is older than every
+    file of the next one, so any number of files per trigger keeps each
+    partition's offsets in order across batches.
+    """
     return (spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
                  .parquet(f"{path}/seg-*"))
