@@ -15,6 +15,7 @@ from hourtally.operators import amounts as A
 from hourtally.operators import requests as R
 from hourtally.operators.words import window_start
 from hourtally.plans import transactions as T
+from hourtally.session import checkpoint_root
 
 
 @F.pandas_udf(StringType())
@@ -185,6 +186,7 @@ def amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     Items and the aggregate are checkpointed once, then each output is a
     small aggregate over them.
     """
+    checkpoint_root(spark)
     items = T.explode_items(spark, data_dir).select("user_id", "begintime", "system", "amount").checkpoint()
     agg = A.sum_by_user_hour_system(items).checkpoint()
     outputs = {
