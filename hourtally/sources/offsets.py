@@ -62,6 +62,7 @@ def read_latest_snapshot(spark: SparkSession, store_dir: str, initial: DataFrame
     if snaps.limit(1).count() == 0:
         return empty
     newest = snaps.agg(F.max(F.struct("seq", "stream_id")).alias("_newest"))
+    # A global aggregate: exactly one row.
     picked = snaps.join(F.broadcast(newest), F.struct("seq", "stream_id") == F.col("_newest"))
     return normalize_offsets(picked)
 

@@ -14,16 +14,18 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourtally.operators.joins import broadcast_if_small
+
 TOPIC_SCHEMA = "topic string, partition int, offset bigint, kafka_ts timestamp, value string"
 
 
 def segment_of(messages: DataFrame, segments: int) -> DataFrame:
     """Add ``_segment``: the record's share of its partition's offset range, 0 to ``segments - 1``.
 
-    Partition bounds are one row per topic partition, so they are broadcast.
+    Partition bounds are one row per topic partition; they are broadcast after a size check.
     """
     bounds = messages.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-    j = messages.join(F.broadcast(bounds), ["topic", "partition"])
+    j = messages.join(broadcast_if_small(bounds), ["topic", "partition"])
     seg = F.floor((F.col("offset") - F.col("_lo")) * F.lit(segments) / (F.col("_hi") - F.col("_lo") + 1))
     return j.withColumn("_segment", seg.cast("int")).drop("_lo", "_hi")
 

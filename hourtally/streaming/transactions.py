@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hourtally.functions.fields import pad_user_id
 from hourtally.functions.times import day_key_from_millis, hour_key
+from hourtally.operators.joins import broadcast_if_small
 from hourtally.operators.requests import decode_requests, explode_items, valid_requests
 from hourtally.plans.transaction_job import JobTarget, run_transaction_batch
 from hourtally.sinks.tables import write_batch_partition, write_quarantine
@@ -23,11 +24,11 @@ from hourtally.sinks.tables import write_batch_partition, write_quarantine
 def resume_filter(messages: DataFrame, starts: DataFrame) -> DataFrame:
     """Keep records at or after each partition's start offset.
 
-    ``starts`` has one row per topic partition, so it is broadcast to the
-    stream. Partitions without a start are read from their beginning.
+    ``starts`` has one row per topic partition; it is broadcast to the
+    stream after a size check. Partitions without a start are read from their beginning.
     """
     s = starts.select("topic", "partition", F.col("start_offset").alias("_start"))
-    return (messages.join(F.broadcast(s), ["topic", "partition"], "left")
+    return (messages.join(broadcast_if_small(s), ["topic", "partition"], "left")
                     .where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).drop("_start"))
 
 
