@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from brute_force import decode
 from hourtally.operators import requests as R
