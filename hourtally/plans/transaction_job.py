@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourtally.operators.amounts import sum_by_user_hour_system
+from hourtally.operators.joins import broadcast_if_small
 from hourtally.operators.offsets import offset_ranges, upsert_offsets
 from hourtally.operators.requests import decode_requests, explode_items, valid_requests
 from hourtally.sinks.tables import write_amount_tables, write_quarantine
@@ -89,3 +90,22 @@ def previous_offsets(spark: SparkSession, target: JobTarget, batch_id: int,
 def read_tables(spark: SparkSession, target: JobTarget, table: str) -> DataFrame:
     """One of the delta tables a job wrote, all batches."""
     return spark.read.parquet(f"{target.tables}/{table}")
+
+
+def committed_batches(spark: SparkSession, target: JobTarget) -> DataFrame:
+    """(stream_id, batch_id) of every batch whose offsets snapshot, its commit record, exists."""
+    snaps = spark.read.parquet(target.offsets)
+    return snaps.select("stream_id", F.col("seq").cast("bigint").alias("batch_id")).distinct()
+
+
+def read_committed(spark: SparkSession, target: JobTarget, table: str) -> DataFrame:
+    """Rows of a delta table from committed batches only.
+
+    A batch that failed between its table writes and its offsets commit left
+    partial rows; a restart from the checkpoint rewrites them, but a restart
+    without the checkpoint replays those records under a new stream id. Reading
+    through the commit records counts every record once either way. There is
+    one commit row per batch, far fewer than table rows.
+    """
+    return read_tables(spark, target, table).join(
+        broadcast_if_small(committed_batches(spark, target)), ["stream_id", "batch_id"], "left_semi")

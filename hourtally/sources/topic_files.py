@@ -34,11 +34,15 @@ def write_topic_segments(messages: DataFrame, path: str, segments: int,
                          only: range | None = None) -> list[str]:
     """Write ``segments`` folders of consecutive offsets, oldest first; returns their paths.
 
-    The input is kept while the segments are cut from it. ``only`` writes a
-    subset (for example the segments that arrived since a stop).
+    The input is kept while the segments are cut from it, and within a segment
+    each topic partition lands in exactly one file. ``only`` writes a subset
+    (for example the segments that arrived since a stop).
     """
     staged = segment_of(messages.select("topic", "partition", "offset", "kafka_ts", "value"), segments)
-    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
+    # One hash shuffle by topic partition, shared by all segments: each segment
+    # then holds a partition's records in a single file, so every micro-batch
+    # reads a contiguous offset range of each partition it touches.
+    staged = staged.repartition("topic", "partition").persist(StorageLevel.MEMORY_AND_DISK)
     paths = []
     try:
         for i in (only if only is not None else range(segments)):

@@ -52,3 +52,65 @@ def test_word_streams_equal_batch(spark, sf0001):
     batch = PW.word_count(spark, sf0001)
     assert _same(PS.word_count_stream_job(spark, sf0001), batch)
     assert _same(PS.word_totals_stream(spark, sf0001), batch)
+
+
+def test_crash_between_table_writes_then_restart(spark, sf0001, monkeypatch):
+    import pytest
+    import hourtally.sinks.tables as sinks
+    from hourtally.operators.offsets import partition_bounds
+    from hourtally.operators.offsets import resume_offsets as resume
+    from hourtally.plans.transaction_job import read_committed
+    from hourtally.sources.offsets import read_latest_snapshot
+    from hourtally.sources.tables import read_table
+    from hourtally.sources.topic_files import read_topic_segments, write_topic_segments
+    from hourtally.streaming.transactions import resume_filter, stream_transactions
+
+    root = new_run_dir(spark, "crash-test")
+    topic = read_table(spark, sf0001, "request_messages")
+    write_topic_segments(topic, f"{root}/topic", 4)
+    want = T.user_system_hour_totals(spark, sf0001).select("user_id", "day_key", "hour", "system", "amount")
+    real_write = sinks.write_batch_partition
+
+    def failing_write(df, path, stream_id, batch_id):
+        if batch_id == 1 and path.endswith("transaction_user_day"):
+            raise RuntimeError("injected failure between table writes")
+        real_write(df, path, stream_id, batch_id)
+
+    def regrouped(target):
+        t = read_committed(spark, target, "transaction_user_system_hour")
+        return t.groupBy("user_id", "day_key", "hour", "system").agg(F.sum("amount").alias("amount"))
+
+    for keep_checkpoint in (True, False):
+        target = JobTarget(f"{root}/out-{keep_checkpoint}", stream_id="s1")
+        monkeypatch.setattr(sinks, "write_batch_partition", failing_write)
+        q = stream_transactions(read_topic_segments(spark, f"{root}/topic", 1), target,
+                                f"{root}/chk-{keep_checkpoint}", {"availableNow": True})
+        with pytest.raises(Exception):
+            q.awaitTermination()
+        monkeypatch.setattr(sinks, "write_batch_partition", real_write)
+        if keep_checkpoint:
+            rerun_target, chk, stream = target, f"{root}/chk-{keep_checkpoint}", read_topic_segments(
+                spark, f"{root}/topic", 1)
+        else:
+            # Checkpoint lost: resume from the committed offsets under a new stream id.
+            committed = read_latest_snapshot(spark, target.offsets)
+            starts = resume(partition_bounds(topic.select("topic", "partition", "offset")), committed, target.group)
+            rerun_target = JobTarget(target.root, stream_id="s2")
+            chk = f"{root}/chk-new"
+            stream = resume_filter(read_topic_segments(spark, f"{root}/topic", 1), starts)
+        q = stream_transactions(stream, rerun_target, chk, {"availableNow": True})
+        q.awaitTermination()
+        assert _same(regrouped(rerun_target), want), keep_checkpoint
+
+
+def test_segments_keep_partitions_contiguous(spark, sf001):
+    from hourtally.sources.tables import read_table
+    from hourtally.sources.topic_files import write_topic_segments
+    root = new_run_dir(spark, "segments-test")
+    # Spread every partition's records over many input partitions first.
+    spread = read_table(spark, sf001, "request_messages").repartition(8)
+    paths = write_topic_segments(spread, f"{root}/topic", 4)
+    files = (spark.read.parquet(*paths).select(F.input_file_name().alias("f"), "topic", "partition")
+             .distinct().groupBy("topic", "partition", F.regexp_extract("f", r"seg-(\d+)", 1).alias("seg"))
+             .agg(F.count_distinct("f").alias("files")))
+    assert files.where(F.col("files") > 1).count() == 0
