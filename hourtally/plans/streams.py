@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourtally.operators.offsets import partition_bounds, resume_offsets
-from hourtally.plans.transaction_job import DASHBOARD_GROUP, JobTarget
+from hourtally.plans.transaction_job import DASHBOARD_GROUP, JobTarget, read_committed
 from hourtally.session import apply_job_conf, new_run_dir
 from hourtally.sources.offsets import normalize_offsets, read_latest_snapshot
 from hourtally.sources.tables import read_table
@@ -44,7 +44,7 @@ def transaction_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     target = JobTarget(f"{root}/out", stream_id="stream-0")
     stored = normalize_offsets(read_table(spark, data_dir, "stored_offsets"))
     _drain(ST.stream_transactions(stream, target, f"{root}/checkpoint", DRAIN, stored))
-    t = spark.read.parquet(f"{target.tables}/transaction_user_system_hour")
+    t = read_committed(spark, target, "transaction_user_system_hour")
     return t.groupBy("user_id", "day_key", "hour", "system").agg(F.sum("amount").alias("amount"))
 
 
@@ -75,7 +75,7 @@ def transaction_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
         write_topic_segments(topic, f"{root}/topic", SEGMENTS, only=part)
         stream = ST.resume_filter(read_topic_segments(spark, f"{root}/topic", FILES_PER_TRIGGER), starts)
         _drain(ST.stream_transactions(stream, target, f"{root}/checkpoint", DRAIN, stored))
-    t = spark.read.parquet(f"{target.tables}/transaction_user_system_hour")
+    t = read_committed(spark, target, "transaction_user_system_hour")
     return (t.groupBy("user_id", F.concat("day_key", "hour").alias("hour_key"), "system")
              .agg(F.sum("amount").alias("amount")))
 
