@@ -96,7 +96,7 @@ def stream_cumulative_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-batch word counts over the replayed text topics, summed across batches."""
     root, stream = _replay(spark, data_dir, "text_messages", "word_count_stream")
-    _drain(SW.stream_word_counts(stream, f"{root}/counts", f"{root}/checkpoint", "stream-0", DRAIN, show=False))
+    _drain(SW.stream_word_counts(stream, f"{root}/counts", f"{root}/checkpoint", "stream-0", DRAIN, show=True))
     counts = spark.read.parquet(f"{root}/counts")
     return counts.groupBy("word").agg(F.sum("n").alias("n"))
 

@@ -14,7 +14,7 @@ from hourtally.operators import amounts as A
 from hourtally.operators import requests as R
 from hourtally.plans.transaction_job import JobTarget, run_transaction_batch
 from hourtally.session import apply_job_conf, new_run_dir
-from hourtally.sinks.tables import read_amount_tables
+from hourtally.sinks.tables import read_amount_tables, write_quarantine
 from hourtally.sources.tables import balance_scan, read_table
 
 MESSAGE_COLUMNS = ("topic", "partition", "offset", "kafka_ts", "value")
@@ -39,8 +39,11 @@ def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dropped record with its reason, written to a quarantine table as batch 0."""
     d = decoded(spark, data_dir, keep=("topic", "partition", "offset", "value"))
-    return R.rejected_requests(d).select("topic", "partition", "offset", "value", "reason")
+    path = f"{new_run_dir(spark, 'quarantine')}/quarantine"
+    write_quarantine(R.rejected_requests(d), path, "backfill", 0)
+    return spark.read.parquet(path).select("topic", "partition", "offset", "value", "reason")
 
 
 def explode_items(spark: SparkSession, data_dir: str) -> DataFrame:
