@@ -227,7 +227,7 @@ def hourly_json_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB, tables registered as views).
 TOPIC_THROUGHPUT_BY_HOUR_SQL = """
-SELECT topic, "partition", make_timestamptz(epoch_us(kafka_ts) - (epoch_us(kafka_ts) % 3600000000)) AS hour_start,
+SELECT topic, "partition", make_timestamp(epoch_us(kafka_ts) - (epoch_us(kafka_ts) % 3600000000)) AS hour_start,
        count(*) AS records, count(*) FILTER (WHERE value IS NULL) AS null_values,
        CAST(coalesce(sum(strlen(value)), 0) AS BIGINT) AS value_bytes
 FROM request_messages GROUP BY ALL

@@ -55,6 +55,6 @@ SELECT word, count(*) AS n FROM w GROUP BY word
 """
 
 WORD_COUNT_2S_WINDOWS_SQL = _TOKENS_CTE + """
-SELECT make_timestamptz(epoch_us(kafka_ts) - (epoch_us(kafka_ts) % 2000000)) AS window_start, word, count(*) AS n
+SELECT make_timestamp(epoch_us(kafka_ts) - (epoch_us(kafka_ts) % 2000000)) AS window_start, word, count(*) AS n
 FROM w GROUP BY ALL
 """
