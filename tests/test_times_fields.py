@@ -131,3 +131,15 @@ def test_json_list(spark):
     df = _one(spark, "t string", [("[1, 'a', {\"k\": 2}]",), ("{}",), (None,), ("[",)])
     rows = df.select(F.transform(FL.lenient_json_list("t"), FL.variant_as_text).alias("x")).collect()
     assert [r["x"] for r in rows] == [["1", "a", '{"k":2}'], None, None, None]
+
+
+def test_shift_millis_units_and_same_day(spark):
+    df = _one(spark, "ms bigint", [(0,), (None,)])
+    got = df.select(*[TM.shift_millis("ms", 2, u).alias(u) for u in ("s", "M", "h", "D", "x")]).collect()
+    assert tuple(got[0]) == (2000, 120_000, 7_200_000, 172_800_000, 172_800_000)
+    assert tuple(got[1]) == (None,) * 5
+    # 15:59 and 16:01 UTC on the same date fall on different Shanghai dates.
+    a = dt.datetime(2019, 7, 27, 15, 59, tzinfo=dt.timezone.utc)
+    b = dt.datetime(2019, 7, 27, 16, 1, tzinfo=dt.timezone.utc)
+    pair = _one(spark, "a timestamp, b timestamp", [(a, b), (b, b + dt.timedelta(hours=7))])
+    assert [r[0] for r in pair.select(TM.same_local_day(F.col("a"), F.col("b"))).collect()] == [False, True]
