@@ -172,6 +172,24 @@ def with_time_labels(df: DataFrame, ts_col: str = "created_at") -> DataFrame:
               .withColumn("dotted_label", F.format_string("%04d.%02d.%02d", y, mo, d)))
 
 
+# The one pattern whose label gets three more zeros after the milliseconds.
+MILLIS_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS"
+
+
+def format_label(ts: Column | str, pattern: str) -> Column:
+    """An instant as Shanghai wall time in a free Spark datetime pattern.
+
+    Null gives the empty string. The exact pattern ``yyyy-MM-dd HH:mm:ss.SSS``
+    gets ``000`` appended, the six-digit fraction dashboards expect. Free
+    patterns are formatted from the zone-free wall clock; run them in a UTC
+    session, where no daylight-saving gap can shift a wall time.
+    """
+    text = F.date_format(wall_clock_from_instant(ts), pattern)
+    if pattern == MILLIS_PATTERN:
+        text = F.concat(text, F.lit("000"))
+    return F.coalesce(text, F.lit(""))
+
+
 def slice_key(key: Column | str, start: int, length: int) -> Column:
     """Characters ``start..start+length-1`` of a compact key.
 

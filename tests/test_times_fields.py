@@ -143,3 +143,12 @@ def test_shift_millis_units_and_same_day(spark):
     b = dt.datetime(2019, 7, 27, 16, 1, tzinfo=dt.timezone.utc)
     pair = _one(spark, "a timestamp, b timestamp", [(a, b), (b, b + dt.timedelta(hours=7))])
     assert [r[0] for r in pair.select(TM.same_local_day(F.col("a"), F.col("b"))).collect()] == [False, True]
+
+
+def test_format_label(spark):
+    ts = dt.datetime(2019, 7, 27, 7, 5, 9, 123000, tzinfo=dt.timezone.utc)
+    df = _one(spark, "t timestamp", [(ts,), (None,)])
+    rows = df.select(TM.format_label("t", "yyyy-MM-dd HH:mm:ss.SSS").alias("a"),
+                     TM.format_label("t", "yyyy/MM/dd HH").alias("b")).collect()
+    assert tuple(rows[0]) == ("2019-07-27 15:05:09.123000", "2019/07/27 15")
+    assert tuple(rows[1]) == ("", "")
