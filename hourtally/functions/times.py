@@ -146,6 +146,24 @@ def strict_datetime_parts(text: Column | str) -> tuple[Column, Column, Column, C
     return (F.when(ok, d), F.when(ok, h), F.when(ok, mi), F.when(ok, se))
 
 
+def reformat_time_text(text: Column | str, in_pattern: str, out_pattern: str) -> Column:
+    """Parse text with one Spark datetime pattern and write it with another; null when it does not parse.
+
+    The text is trimmed of U+0020 first and must match the whole pattern
+    (Spark's parser is strict: no rolled-over dates, no trailing text). Both
+    sides use the session zone, so run free patterns in a UTC session.
+    """
+    parsed = F.try_to_timestamp(F.trim(_col(text)), F.lit(in_pattern))
+    return F.date_format(parsed, out_pattern)
+
+
+def shift_day_text(text: Column | str, days: int, in_pattern: str = "yyyy-MM-dd",
+                   out_pattern: str = "yyyy-MM-dd") -> Column:
+    """Typed day text moved by ``days`` calendar days and rewritten; null when it does not parse."""
+    d = F.try_to_date(F.trim(_col(text)), in_pattern)
+    return F.date_format(F.date_add(d, days), out_pattern)
+
+
 def normalize_time_strings(df: DataFrame, day_col: str = "day_text", time_col: str = "time_text",
                            day_out: str = "day_key", minute_out: str = "minute_key") -> DataFrame:
     """Rewrite strict ``yyyy-MM-dd`` and ``yyyy-MM-dd HH:mm:ss`` text as compact keys.

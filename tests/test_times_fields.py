@@ -152,3 +152,12 @@ def test_format_label(spark):
                      TM.format_label("t", "yyyy/MM/dd HH").alias("b")).collect()
     assert tuple(rows[0]) == ("2019-07-27 15:05:09.123000", "2019/07/27 15")
     assert tuple(rows[1]) == ("", "")
+
+
+def test_reformat_and_shift_day_text(spark):
+    df = _one(spark, "s string", [("2019/07/28 10:45",), (" 2019/02/30 10:45 ",), ("2019/07/28 10:45x",), (None,)])
+    got = [r[0] for r in df.select(TM.reformat_time_text("s", "yyyy/MM/dd HH:mm", "yyyyMMddHHmm")).collect()]
+    assert got == ["201907281045", None, None, None]
+    days = _one(spark, "s string", [("2019-12-31",), ("2019-02-30",), (None,)])
+    got = [r[0] for r in days.select(TM.shift_day_text("s", 1, out_pattern="yyyyMMdd")).collect()]
+    assert got == ["20200101", None, None]
