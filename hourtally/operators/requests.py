@@ -117,7 +117,7 @@ def _decode_stages(value_col: str) -> tuple[Column, list[Column], list[Column],
     They are unresolved expressions that name their inputs, so they are built
     once per process and reused by every plan that decodes messages.
     """
-    parsed = F.from_json(F.col(value_col), "variant", {"allowSingleQuotes": "false"}).alias("_v")
+    parsed = F.from_json(F.col(value_col), "variant", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}).alias("_v")
     v = F.col("_v")
     regular = F.coalesce(F.schema_of_variant(v).rlike(REGULAR_SHAPE), F.lit(False))
     stage1 = [regular.alias("_regular"),

@@ -53,7 +53,7 @@ def day_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unexpected JSON keys per level (request or item), with the number of records carrying each."""
     msgs = T.messages(spark, data_dir)
-    parsed = F.from_json(F.col("value"), "variant", {"allowSingleQuotes": "false"})
+    parsed = F.from_json(F.col("value"), "variant", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     obj = F.try_variant_get(parsed, "$", "map<string,variant>")
     elems = F.try_variant_get(obj.getItem("data"), "$", "array<variant>")
     item_keys = F.flatten(F.transform(

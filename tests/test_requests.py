@@ -38,6 +38,8 @@ def _with(**changes):
 @pytest.mark.parametrize("value,reason", [
     ("", "malformed"), ('{"userId":1001,"data":[', "malformed"), ("{'userId':1001}", "malformed"),
     (None, "malformed"), ("null", "malformed"), ("[" + json.dumps(BASE) + "]", "malformed"),
+    (_with(userId=1).replace('"userId": 1', '"userId": NaN'), "malformed"),
+    (_with(userId=1).replace('"userId": 1', '"userId": -Infinity'), "malformed"),
     (_with(extra=1), "unknown_field"), (_with(userid=5), "unknown_field"),
     (_with(data=[{"system": "a", "transactionsum": 1, "note": "x"}]), "unknown_field"),
     (_with(userId=True), "bad_type"), (_with(data=[{"system": "a", "transactionsum": "x"}]), "bad_type"),
