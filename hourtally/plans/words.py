@@ -58,3 +58,9 @@ WORD_COUNT_2S_WINDOWS_SQL = _TOKENS_CTE + """
 SELECT make_timestamp(epoch_us(kafka_ts) - (epoch_us(kafka_ts) % 2000000)) AS window_start, word, count(*) AS n
 FROM w GROUP BY ALL
 """
+
+PREVIEW_BATCH_SQL = _TOKENS_CTE + """,
+c AS (SELECT word, count(*) AS n FROM w GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, word ASC) AS INTEGER) AS rank, word, n
+FROM c ORDER BY n DESC, word ASC LIMIT 10
+"""
