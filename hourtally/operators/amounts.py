@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourtally.functions.fields import pad_user_id
+from hourtally.functions.fields import envelope, pad_user_id
 from hourtally.functions.times import hour_key_from_number, hour_number
 from hourtally.operators.ordering import global_position
 
@@ -157,3 +157,19 @@ def order_by_key(agg: DataFrame) -> DataFrame:
     order = [F.col("_user_num").asc_nulls_first(), F.col("hour_key").asc_nulls_first(),
              F.col("system").asc_nulls_first()]
     return global_position(keyed, order, "position").drop("_user_num")
+
+
+def user_envelopes(agg: DataFrame) -> DataFrame:
+    """Each user's aggregate rows as one dashboard envelope ``{data:[...]}``.
+
+    Items are ``{"hour_key":...,"system":...,"amount":...}`` in compact JSON
+    (a null system written as null), ordered by hour, then system with null
+    first and names by code point. A user's envelope holds one item per
+    (hour, system) row, so its size is bounded by hours times systems, not by
+    the user's traffic.
+    """
+    item = F.struct(F.col("hour_key"), F.col("system").isNotNull().alias("_has"), F.col("system"),
+                    F.to_json(F.struct("hour_key", "system", "amount"), {"ignoreNullFields": "false"})
+                    .alias("_json"))
+    per_user = agg.groupBy("user_id").agg(F.sort_array(F.collect_list(item)).alias("_items"))
+    return per_user.select("user_id", envelope(F.transform("_items", lambda e: e["_json"])).alias("envelope"))

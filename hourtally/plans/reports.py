@@ -211,18 +211,8 @@ def amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_json_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's hourly system amounts as one ``{data:[...]}`` envelope.
-
-    A user's envelope holds one item per (hour, system) aggregate row, so its
-    size is bounded by hours times systems, not by the user's traffic.
-    """
-    from hourtally.functions.fields import envelope
-    agg = T.sum_by_user_hour_system(spark, data_dir)
-    item = F.struct(F.col("hour_key"), F.col("system").isNotNull().alias("_has"), F.col("system"),
-                    F.to_json(F.struct("hour_key", "system", "amount"), {"ignoreNullFields": "false"})
-                    .alias("_json"))
-    per_user = agg.groupBy("user_id").agg(F.sort_array(F.collect_list(item)).alias("_items"))
-    return per_user.select("user_id", envelope(F.transform("_items", lambda e: e["_json"])).alias("envelope"))
+    """Each user's hourly system amounts as one ``{data:[...]}`` envelope."""
+    return A.user_envelopes(T.sum_by_user_hour_system(spark, data_dir))
 
 
 # Reference SQL (DuckDB, tables registered as views).
