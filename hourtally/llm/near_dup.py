@@ -4,10 +4,10 @@ A document is the set of its word shingles. Equal sets are folded into one node
 first. Many universal hash functions give each node a signature of minima, and
 bands of the signature put similar nodes into common buckets. In every bucket
 the other members are compared with one hub: first by signature, then exactly
-on the full sets. Connected components over the confirmed links name the groups.
-Pairs of a bucket that are still in different components are then compared with
-each other, so no link between different components is missed, while members of
-one component are never paired up.
+on the full sets. Members that are not similar enough to the hub are compared
+with others only where both differ from the hub in the same shingles, which any
+two similar ones do. So every link that the buckets show counts, yet no bucket is
+paired up. Connected components over the confirmed links name the groups.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType
 
@@ -104,28 +104,52 @@ def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array((a == b).sum(axis=1), pa.int32())
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int, agree: int) -> DataFrame:
-    """The pairs (node, hub) whose full shingle sets are similar enough."""
+def _likely(pairs: DataFrame, nodes: DataFrame, keep: Column) -> DataFrame:
+    """The pairs (node, hub) that pass ``keep``, which may use ``agreement``."""
     sides = [nodes.select(F.col("node").alias(k), F.col("signature").alias(f"{k}_signature")) for k in ("node", "hub")]
-    likely = (pairs.join(sides[0], "node").join(sides[1], "hub")
-                   .where(_agreement("node_signature", "hub_signature") >= agree).select("node", "hub"))
-    both = (likely.join(texts.toDF("node", "node_text"), "node").join(texts.toDF("hub", "hub_text"), "hub")
-                  .select("node", "hub", "node_text", "hub_text"))
+    return (pairs.join(sides[0], "node").join(sides[1], "hub")
+                 .withColumn("agreement", _agreement("node_signature", "hub_signature")).where(keep).select("node", "hub"))
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Compare full shingle sets: (node, hub, linked, apart, around).
+
+    Two members x and y of a hub h differ in the symmetric difference of their own
+    differences Dx and Dy from h. With b = (1 - t) / (1 + t) for the threshold t,
+    they are similar enough when Dx and Dy share at least
+    (|Dx| - b|x| + |Dy| - b|y|) / 2 shingles. If x itself is not similar enough
+    to h, that is over (b|h| + |Dy| - b|y|) / 2, so never 0, and the two must meet
+    in the first few shingles of Dx and Dy in any common order. ``apart`` holds
+    those of x, for members not linked to the hub, and ``around`` those of y, for
+    all. Shingles that the hub lacks come first, as few members share them.
+    """
+    both = (pairs.join(texts.toDF("node", "node_text"), "node").join(texts.toDF("hub", "hub_text"), "hub")
+                 .select("node", "hub", "node_text", "hub_text"))
+    b = (100 - percent) / (100 + percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, hub_set = None, None
         for batch in batches:
-            keep = []
+            linked, apart, around = [], [], []
             for hub, text, hub_text in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3)):
                 if hub != last:  # the join leaves a hub's rows together
                     last, hub_set = hub, shingle_set(hub_text, words)
                 own = shingle_set(text, words)
-                joint = len(own) + len(hub_set) - len(distinct(np.concatenate((own, hub_set))))
-                keep.append(100 * joint >= percent * (len(own) + len(hub_set) - joint))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+                added = np.setdiff1d(own, hub_set, assume_unique=True)
+                joint = len(own) - len(added)
+                linked.append(100 * joint >= percent * (len(own) + len(hub_set) - joint))
+                differ = np.concatenate((added, np.setdiff1d(hub_set, own, assume_unique=True))).view(np.int64)
+                excess, slack = len(differ) - b * len(own), b * len(hub_set)
+                common = max(1, math.ceil((excess - slack) / 2 - 1e-6))
+                apart.append(None if linked[-1] else differ[:len(differ) - common + 1])
+                common = max(1, math.floor((excess + slack) / 2 - 1e-6) + 1)
+                around.append(differ[:max(0, len(differ) - common + 1)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.array(apart, pa.list_(pa.int64())),
+                 pa.array(around, pa.list_(pa.int64()))], names=["node", "hub", "linked", "apart", "around"])
 
     kind = pairs.schema["node"].dataType.simpleString()
-    return both.mapInArrow(run, f"node {kind}, hub {kind}")
+    return both.mapInArrow(run, f"node {kind}, hub {kind}, linked boolean, apart array<bigint>, around array<bigint>")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -157,23 +181,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                   "hubs")
     texts = stored(docs.select(F.col("doc_id").alias("node"), "text")
                    .join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "bucket-texts")
-    agree = least_agreement(percent, bands * ROWS_PER_BAND)
+    agree = F.col("agreement") >= least_agreement(percent, bands * ROWS_PER_BAND)
 
-    first = members.join(hubs, "bucket").where("node <> hub").select("node", "hub").distinct()
-    links = stored(_confirmed(first, nodes, texts, words, percent, agree), "links")
+    # Members of larger buckets are compared with the hub even if they look unlike
+    # it: their differences from the hub also serve to compare them with each other.
+    first = (members.join(hubs, "bucket").where("node <> hub").groupBy("node", "hub").agg(F.max("size").alias("size")))
+    compared = stored(_compared(_likely(first, nodes, agree | (F.col("size") > 2)), texts, words, percent), "compared")
+    links = compared.where("linked").select("node", "hub")
     groups = connected_components(links)
 
-    placed = (members.join(groups, "node", "left").join(hubs, "bucket")
-                     .select("bucket", "node", "hub", F.coalesce("component", "node").alias("component")))
-    hub_groups = groups.toDF("hub", "hub_component")
-    placed = stored(placed.join(hub_groups, "hub", "left")
-                          .withColumn("hub_component", F.coalesce("hub_component", "hub")), "placed")
-    apart = placed.where("component <> hub_component").select(
-        "bucket", F.col("node").alias("left_node"), F.col("component").alias("left_component"))
-    rest = (placed.join(apart, "bucket")
-                  .where("component <> left_component AND node <> hub AND (component = hub_component OR node < left_node)")
-                  .select(F.greatest("node", "left_node").alias("node"), F.least("node", "left_node").alias("hub")).distinct())
-    more = stored(_confirmed(rest, nodes, texts, words, percent, agree), "links")
+    apart = compared.select("hub", F.explode("apart").alias("shingle"), F.col("node").alias("x"))
+    around = compared.select("hub", F.explode("around").alias("shingle"), F.col("node").alias("y"))
+    rest = apart.join(around, ["hub", "shingle"]).where("x <> y").select(
+        F.greatest("x", "y").alias("node"), F.least("x", "y").alias("hub")).distinct()
+    more = stored(_compared(_likely(rest, nodes, agree), texts, words, percent).where("linked").select("node", "hub"), "links")
     if not more.isEmpty():
         groups = connected_components(groups.union(more))
 
