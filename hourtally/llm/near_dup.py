@@ -112,16 +112,10 @@ def _likely(pairs: DataFrame, nodes: DataFrame, keep: Column) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Compare full shingle sets: (node, hub, linked, apart, around).
-
-    Two members x and y of a hub h differ in the symmetric difference of their own
-    differences Dx and Dy from h. With b = (1 - t) / (1 + t) for the threshold t,
-    they are similar enough when Dx and Dy share at least
-    (|Dx| - b|x| + |Dy| - b|y|) / 2 shingles. If x itself is not similar enough
-    to h, that is over (b|h| + |Dy| - b|y|) / 2, so never 0, and the two must meet
-    in the first few shingles of Dx and Dy in any common order. ``apart`` holds
-    those of x, for members not linked to the hub, and ``around`` those of y, for
-    all. Shingles that the hub lacks come first, as few members share them.
+    """Compare full shingle sets: (node, hub, linked, differ, excess, apart, around).
+
+    ``differ`` holds the shingles that only one of the two has; see
+    :func:`_other_pairs` for the last three.
     """
     both = (pairs.join(texts.toDF("node", "node_text"), "node").join(texts.toDF("hub", "hub_text"), "hub")
                  .select("node", "hub", "node_text", "hub_text"))
@@ -130,26 +124,55 @@ def _compared(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, hub_set = None, None
         for batch in batches:
-            linked, apart, around = [], [], []
+            linked, differ, spare, apart, around = [], [], [], [], []
             for hub, text, hub_text in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3)):
                 if hub != last:  # the join leaves a hub's rows together
                     last, hub_set = hub, shingle_set(hub_text, words)
                 own = shingle_set(text, words)
-                added = np.setdiff1d(own, hub_set, assume_unique=True)
-                joint = len(own) - len(added)
-                linked.append(100 * joint >= percent * (len(own) + len(hub_set) - joint))
-                differ = np.concatenate((added, np.setdiff1d(hub_set, own, assume_unique=True))).view(np.int64)
-                excess, slack = len(differ) - b * len(own), b * len(hub_set)
-                common = max(1, math.ceil((excess - slack) / 2 - 1e-6))
-                apart.append(None if linked[-1] else differ[:len(differ) - common + 1])
-                common = max(1, math.floor((excess + slack) / 2 - 1e-6) + 1)
-                around.append(differ[:max(0, len(differ) - common + 1)])
+                only = np.setxor1d(own, hub_set, assume_unique=True)
+                joint = (len(own) + len(hub_set) - len(only)) // 2
+                linked.append(100 * joint >= percent * (joint + len(only)))
+                differ.append(only.view(np.int64))
+                excess, slack = len(only) - b * len(own), b * len(hub_set)
+                spare.append(excess)
+                apart.append(0 if linked[-1] else len(only) + 1 - max(1, math.ceil((excess - slack) / 2 - 1e-6)))
+                around.append(max(0, len(only) - math.floor((excess + slack) / 2 - 1e-6)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.array(apart, pa.list_(pa.int64())),
-                 pa.array(around, pa.list_(pa.int64()))], names=["node", "hub", "linked", "apart", "around"])
+                [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.array(differ, pa.list_(pa.int64())),
+                 pa.array(spare, pa.float64()), pa.array(apart, pa.int32()), pa.array(around, pa.int32())],
+                names=["node", "hub", "linked", "differ", "excess", "apart", "around"])
 
     kind = pairs.schema["node"].dataType.simpleString()
-    return both.mapInArrow(run, f"node {kind}, hub {kind}, linked boolean, apart array<bigint>, around array<bigint>")
+    return both.mapInArrow(run, f"node {kind}, hub {kind}, linked boolean, differ array<bigint>, "
+                               "excess double, apart int, around int")
+
+
+def _other_pairs(compared: DataFrame) -> DataFrame:
+    """Pairs of a hub's members that may be similar enough though one is not linked to the hub.
+
+    Two members x and y differ in the symmetric difference of their own
+    differences Dx and Dy from the hub h. With b = (1 - t) / (1 + t) for the
+    threshold t, they are similar enough when Dx and Dy share at least
+    (excess(x) + excess(y)) / 2 shingles, where excess(x) = |Dx| - b|x|. If x is not
+    similar enough to h, that is over (b|h| + excess(y)) / 2, so never 0, and the two
+    must meet in the first few shingles of Dx and Dy in any common order: at most
+    the first ``apart`` of x and the first ``around`` of y, and fewer the more the
+    pair has to share. Rare shingles come first, so few pairs meet.
+    """
+    open_hubs = compared.where("NOT linked").select("hub").distinct()
+    one = compared.join(open_hubs, "hub", "left_semi").select("hub", "node", F.struct("excess", "apart", "around").alias("limits"), F.explode("differ").alias("shingle"))
+    often = one.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
+    first = (one.join(often, ["hub", "shingle"], "left").groupBy("hub", "node")
+                .agg(F.first("limits").alias("limits"),
+                     F.sort_array(F.collect_list(F.struct(F.coalesce("often", F.lit(1)).alias("often"), "shingle"))).alias("differ"))
+                .select("hub", "node", "limits.*", F.size("differ").alias("size"), F.posexplode("differ").alias("at", "one"))
+                .where("one.often > 1 AND at < greatest(apart, around)")
+                .select("hub", "one.shingle", "node", "apart", "around", "excess", "at", (F.col("size") - F.col("at")).alias("left")))
+    x = first.where("at < apart").select("hub", "shingle", *(F.col(c).alias(f"x_{c}") for c in ("node", "excess", "left")))
+    y = first.where("at < around").select("hub", "shingle", *(F.col(c).alias(f"y_{c}") for c in ("node", "excess", "left")))
+    return (x.join(y, ["hub", "shingle"])
+             .where("x_node <> y_node AND least(x_left, y_left) >= (x_excess + y_excess) / 2 - 1e-6")
+             .select(F.greatest("x_node", "y_node").alias("node"), F.least("x_node", "y_node").alias("hub")).distinct())
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -190,10 +213,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = compared.where("linked").select("node", "hub")
     groups = connected_components(links)
 
-    apart = compared.select("hub", F.explode("apart").alias("shingle"), F.col("node").alias("x"))
-    around = compared.select("hub", F.explode("around").alias("shingle"), F.col("node").alias("y"))
-    rest = apart.join(around, ["hub", "shingle"]).where("x <> y").select(
-        F.greatest("x", "y").alias("node"), F.least("x", "y").alias("hub")).distinct()
+    rest = _other_pairs(compared)
     more = stored(_compared(_likely(rest, nodes, agree), texts, words, percent).where("linked").select("node", "hub"), "links")
     if not more.isEmpty():
         groups = connected_components(groups.union(more))
