@@ -2,14 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourtally.llm import quality_model
 from hourtally.llm.line_dedup import drop_repeated_lines
 from hourtally.llm.near_dup import near_duplicates
+from hourtally.llm.quality_rules import apply_quality_rules
+from hourtally.llm.secrets import read_vocabulary, scan_secrets
+from hourtally.llm.toxicity import train_toxicity
 from hourtally.sources.tables import read_table
 
 
+def _fold(folds: int) -> Column:
+    """A document's fold: the CRC-32 of its id as text, modulo ``folds``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials found in each document: counts per kind, spans, and a digest of the pattern spans.
+
+    The vocabulary is ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    """
+    ranks = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    counts = [F.col("found.counts")[i].alias(name) for i, name in enumerate(("n_assign", "n_access", "n_hex", "n_random"))]
+    return scan_secrets(read_table(spark, data_dir, "documents"), ranks).select(
+        "doc_id", *counts, F.sha2("found.base", 256).alias("base_sha256"), F.col("found.spans").alias("spans"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document, learned from four of five folds of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(_fold(5) != 0).select("doc_id", F.col("quality").alias("label"))
+    scored = docs.select("doc_id", quality_model.score(F.col("text"), quality_model.train(docs, labels)).alias("score"))
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of each document: three-word shingles, 85% of them in common."""
     return near_duplicates(read_table(spark, data_dir, "documents"), words=3, percent=85)
@@ -20,3 +50,16 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return drop_repeated_lines(docs, min_chars=40, min_docs=5).select(
         "doc.doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document, learned from two of three folds of the labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(_fold(3) != 1).select("doc_id", F.col("toxic").alias("label"))
+    return train_toxicity(docs, labels).score(docs).select("doc.doc_id", "score").select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for each document."""
+    return apply_quality_rules(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))

@@ -52,10 +52,10 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end byte offsets of the words in ``data``."""
+def word_spans(data: np.ndarray, gaps: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end byte offsets of the words in ``data``; ``gaps`` marks the bytes between words."""
     inside = np.zeros(len(data) + 2, dtype=np.int8)
-    np.logical_not(IS_SPACE[data], out=inside[1:-1].view(bool))
+    np.logical_not(gaps[data], out=inside[1:-1].view(bool))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     return edges[::2], edges[1::2]
 
