@@ -33,7 +33,7 @@ def features(text) -> tuple[np.ndarray, np.ndarray]:
     shapes = word_hashes(_SHAPE[data]) + np.uint64(2)
     counts = np.bincount((np.concatenate((words, pairs, shapes)) >> np.uint64(64 - BITS)).view(np.int64), minlength=1)
     at = np.flatnonzero(counts)
-    values = np.log1p(counts[at])
+    values = np.sqrt(counts[at])
     return at, values / max(np.sqrt(values @ values), 1e-12)
 
 

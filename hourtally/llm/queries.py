@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourtally.llm import quality_model
+from hourtally.llm.decontaminate import find_items
 from hourtally.llm.line_dedup import drop_repeated_lines
+from hourtally.llm.mixing import mix_sources
 from hourtally.llm.near_dup import near_duplicates
 from hourtally.llm.quality_rules import apply_quality_rules
 from hourtally.llm.secrets import read_vocabulary, scan_secrets
@@ -63,3 +65,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for each document."""
     return apply_quality_rules(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain an item of the benchmark, exact or slightly edited."""
+    return find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def source_domain(source: Column, domains: int = 4) -> Column:
+    """A domain for tables that name none: sources are dealt out by a checksum of their name."""
+    return F.concat(F.lit("domain-"), F.coalesce(F.crc32(source.cast("binary")), F.lit(0)) % domains)
+
+
+# Target weights of the training mixture: English has twice the weight of each other language.
+MIX_WEIGHTS = {"lang": {"en": 2.0}}
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that make up a mixture of the corpus's own size with the target weights, one row per copy."""
+    docs = read_table(spark, data_dir, "documents")
+    return mix_sources(docs, source_domain(F.col("source")), MIX_WEIGHTS).select(
+        "doc.doc_id", "domain", "doc.lang", "doc.source", "n_tokens", "epoch")
