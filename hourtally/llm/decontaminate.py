@@ -24,7 +24,7 @@ from hourtally.llm.words import mix
 
 RUN = 9  # characters of a run
 SEGMENT = 1 << 20  # characters of a text that are worked on at once
-WALKS, HASHES, PLACES = 6, 10, 5
+WALKS, HASHES, PLACES = 4, 15, 5
 
 
 def normalize(text: str | None) -> str:
@@ -127,18 +127,20 @@ class ItemIndex:
     def hashes(self, windows: np.ndarray) -> Iterator[np.ndarray]:
         """WALKS * HASHES hash values for each row of ``windows``."""
         n, size = windows.shape
-        flat = np.ascontiguousarray(np.pad(windows, ((0, 0), (0, 1)))).reshape(-1)
-        first = np.arange(n) * (size + 1)
+        # Places are drawn from the first steps of a walk, which cross most of the
+        # window. A step moves on by one character at most, so rows padded to the
+        # number of steps are never left.
+        steps = int(1.7 * size)
+        flat = np.pad(windows, ((0, 0), (0, steps - size))).reshape(-1)
         for walk in range(WALKS):
-            # Places are drawn from the first 2 * size steps, in which a walk crosses most of the window.
-            places = np.random.default_rng([size, walk]).integers(0, 2 * size, (HASHES, PLACES))
+            places = np.random.default_rng([size, walk]).integers(0, steps, (HASHES, PLACES))
             wanted = {int(p): None for p in places.flat}
-            at = np.zeros(n, dtype=np.int64)
+            at = np.arange(n) * steps
             for step in range(max(wanted) + 1):
-                seen = flat[first + at]
+                seen = flat.take(at)
                 if step in wanted:
                     wanted[step] = seen
-                at = np.minimum(at + self.steps[walk, step][seen], size)
+                at += self.steps[walk, step].take(seen)
             for row in places:
                 h = np.zeros(n, dtype=np.uint64)
                 for p in row:
@@ -187,7 +189,7 @@ class ItemIndex:
             slack = self.edits[item]
             own = self.texts[item]
             near = texts[i][max(0, start - slack):start + len(own) + 2 * slack]
-            if self._shared_runs(near, item) < len(own) - RUN + 1 - RUN * slack:
+            if self._shared_runs(near, item) < len(self.runs[item]) - RUN * slack:
                 continue
             if item not in self.patterns:
                 self.patterns[item] = Pattern(own)
@@ -197,8 +199,10 @@ class ItemIndex:
         return found
 
     def _shared_runs(self, text: str, item: int) -> int:
+        """How many different runs of the item the text holds; an edit takes away RUN at most."""
         runs, own = _runs(_codes(text), self.bits), self.runs[item]
-        return int((own[np.minimum(np.searchsorted(own, runs), len(own) - 1)] == runs).sum())
+        at = np.minimum(np.searchsorted(own, runs), len(own) - 1)
+        return np.count_nonzero(np.bincount(at[own[at] == runs], minlength=1))
 
     def _look_up(self, number: int, rows: list) -> set[tuple[int, int, int]]:
         texts, starts, windows = (np.concatenate(part) for part in zip(*rows))
