@@ -73,7 +73,7 @@ def strict_long(text: Column | str, default: int | None = 0) -> Column:
     s = _col(text)
     src, dst = _unicode_digit_map()
     ascii_digits = F.translate(s, src, dst)
-    value = F.when(s.rlike(r"^[+-]?\p{Nd}+$"), ascii_digits.try_cast("bigint"))
+    value = F.when(s.rlike(r"^[+-]?\p{Nd}+\z"), ascii_digits.try_cast("bigint"))
     return F.coalesce(value, F.lit(default).cast("bigint")) if default is not None else value
 
 

@@ -124,8 +124,8 @@ def with_hour_key(df: DataFrame, ms_col: str, out_col: str = "hour_key") -> Data
 
 # ---------------------------------------------------------------- strict parsing
 
-_DAY_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_DAY_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def strict_date(text: Column | str) -> Column:
@@ -288,7 +288,7 @@ def shift_millis(ms: Column | str, n: int, unit: str) -> Column:
 def shift_times(df: DataFrame) -> DataFrame:
     """Move times by fixed lengths and typed days by calendar months and days."""
     d = strict_date("day_text")
-    return (df.withColumn("plus_36h", F.col("created_at") + F.expr("INTERVAL 36 HOURS"))
+    return (df.withColumn("plus_36h", F.timestamp_micros(F.unix_micros("created_at") + 36 * 3_600_000_000))
               .withColumn("month_later", iso_date(F.add_months(d, 1)))
               .withColumn("week_earlier", iso_date(F.date_sub(d, 7)))
               .withColumn("begin_plus_90m", shift_millis("begin_ms", 90, "m")))

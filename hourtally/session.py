@@ -44,13 +44,15 @@ def apply_job_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    On a cluster this is ``spark.checkpoint.dir``, which must name a shared
-    file system. Only when it is unset (local runs and tests) a fresh local
-    folder is created and registered as the session's checkpoint folder.
+    This is ``spark.checkpoint.dir``, which on a cluster must name a shared file
+    system and must be set. Only a local session may leave it unset; it then gets
+    a fresh local folder, registered as its checkpoint folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="hourtally-", dir=os.environ.get("TMPDIR", "/tmp"))
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -1,8 +1,8 @@
 """Replay-safe table writes.
 
-Every batch writes into its own ``(stream_id, batch_id)`` partition with
-dynamic partition overwrite, so a batch that is retried after a failure
-replaces its earlier rows instead of adding them twice. ``stream_id`` ties the
+Every batch overwrites its own ``(stream_id, batch_id)`` partition folder, so a
+batch that is retried after a failure replaces its earlier rows, even by none,
+instead of adding them twice. ``stream_id`` ties the
 rows to one checkpoint: a new checkpoint restarts batch ids at 0 without
 overwriting what an older one wrote.
 """
@@ -10,6 +10,7 @@ overwriting what an older one wrote.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,7 @@ from hourtally.operators.amounts import DELTA_TABLES, with_delta_keys
 
 def write_batch_partition(df: DataFrame, path: str, stream_id: str, batch_id: int) -> None:
     """Write ``df`` as the ``(stream_id, batch_id)`` partition of the Parquet table at ``path``."""
-    (df.withColumn("stream_id", F.lit(stream_id)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("stream_id", "batch_id").parquet(path))
+    df.write.mode("overwrite").parquet(f"{path}/stream_id={quote(stream_id, safe='')}/batch_id={batch_id}")
 
 
 def write_amount_tables(agg: DataFrame, target_dir: str, stream_id: str, batch_id: int) -> None:

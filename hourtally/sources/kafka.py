@@ -21,10 +21,19 @@ def starting_offsets_json(starts: list[tuple[str, int, int]]) -> str:
     return json.dumps(out, sort_keys=True)
 
 
+def with_all_partitions(starts: list[tuple[str, int, int]], partitions: list[tuple[str, int]]) -> list[tuple[str, int, int]]:
+    """A start for every partition, as the reader needs: its own, or the earliest record (-2)."""
+    known = {(topic, partition): offset for topic, partition, offset in starts}
+    return [(topic, partition, known.get((topic, partition), -2)) for topic, partition in sorted(set(partitions) | set(known))]
+
+
 def kafka_reader_options(brokers: str, topics: str | None = None, assign_offsets: str | None = None,
                          max_offsets_per_trigger: int | None = None, min_partitions: int | None = None) -> dict:
-    """Options for ``readStream.format("kafka")``: subscribe to a comma list or resume at offsets."""
-    opts = {"kafka.bootstrap.servers": brokers, "failOnDataLoss": "false"}
+    """Options for ``readStream.format("kafka")``: subscribe to a comma list or resume at offsets.
+
+    A stream whose next records have expired fails instead of going on without them.
+    """
+    opts = {"kafka.bootstrap.servers": brokers, "failOnDataLoss": "true"}
     if assign_offsets:
         topics_in = sorted(json.loads(assign_offsets))
         opts["subscribe"] = ",".join(topics_in)
@@ -53,9 +62,10 @@ def read_topic_from_offsets(spark: SparkSession, brokers: str, starting_offsets:
     return topic_records(spark.readStream.format("kafka").options(**opts).load())
 
 
-def read_topics(spark: SparkSession, brokers: str, topics: str) -> DataFrame:
+def read_topics(spark: SparkSession, brokers: str, topics: str, min_partitions: int | None = None) -> DataFrame:
     """Subscribe to comma-separated topics; a new consumer starts at the latest offsets."""
-    return topic_records(spark.readStream.format("kafka").options(**kafka_reader_options(brokers, topics)).load())
+    opts = kafka_reader_options(brokers, topics, min_partitions=min_partitions)
+    return topic_records(spark.readStream.format("kafka").options(**opts).load())
 
 
 def publish_lines(lines: DataFrame, brokers: str, topic: str, checkpoint: str):

@@ -14,6 +14,8 @@ from pyspark.sql.utils import AnalysisException
 from hourtally.operators.offsets import OFFSET_COLUMNS
 
 OFFSET_SCHEMA = "groupid string, topic string, partitionid int, offset bigint"
+# Streams under one target are numbered in the order in which they started.
+SNAPSHOT_SCHEMA = f"{OFFSET_SCHEMA}, stream_no bigint"
 
 
 def normalize_offsets(df: DataFrame) -> DataFrame:
@@ -38,11 +40,22 @@ def snapshot_path(store_dir: str, stream_id: str, seq: int) -> str:
 def read_snapshot(spark: SparkSession, store_dir: str, stream_id: str, seq: int) -> DataFrame | None:
     """Snapshot ``seq`` of a stream, or None when it was never committed."""
     try:
-        return normalize_offsets(spark.read.parquet(snapshot_path(store_dir, stream_id, seq)))
+        return normalize_offsets(spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_path(store_dir, stream_id, seq)))
     except AnalysisException:
         return None
 
 
+def stream_number(spark: SparkSession, store_dir: str, stream_id: str) -> int:
+    """The number of a stream: its own if it has committed before, else one above all others."""
+    try:
+        snaps = spark.read.schema(f"{SNAPSHOT_SCHEMA}, stream_id string").parquet(store_dir)
+    except AnalysisException:
+        return 0
+    own = F.max(F.when(F.col("stream_id") == stream_id, F.coalesce("stream_no", F.lit(0))))
+    row = snaps.agg(own.alias("own"), F.max(F.coalesce("stream_no", F.lit(0))).alias("last")).first()
+    return row.own if row.own is not None else 0 if row.last is None else row.last + 1
+
+
 def read_latest_snapshot(spark: SparkSession, store_dir: str, initial: DataFrame | None = None,
                          exclude: tuple[str, int] | None = None) -> DataFrame:
     """The newest committed snapshot under ``store_dir`` (any stream); ``initial`` (or empty) when none.
@@ -54,16 +67,18 @@ def read_latest_snapshot(spark: SparkSession, store_dir: str, initial: DataFrame
     """
     empty = initial if initial is not None else spark.createDataFrame([], OFFSET_SCHEMA)
     try:
-        snaps = spark.read.parquet(store_dir)
+        snaps = spark.read.schema(f"{SNAPSHOT_SCHEMA}, stream_id string, seq bigint").parquet(store_dir)
     except AnalysisException:
         return empty
     if exclude is not None:
         snaps = snaps.where(~((F.col("stream_id") == exclude[0]) & (F.col("seq") == exclude[1])))
     if snaps.limit(1).count() == 0:
         return empty
-    newest = snaps.agg(F.max(F.struct("seq", "stream_id")).alias("_newest"))
+    # A later stream numbers its batches from 0 again, so the stream's number counts first.
+    place = F.struct(F.coalesce("stream_no", F.lit(0)), "seq", "stream_id")
+    newest = snaps.agg(F.max(place).alias("_newest"))
     # A global aggregate: exactly one row.
-    picked = snaps.join(F.broadcast(newest), F.struct("seq", "stream_id") == F.col("_newest"))
+    picked = snaps.join(F.broadcast(newest), place == F.col("_newest"))
     return normalize_offsets(picked)
 
 
@@ -72,5 +87,6 @@ def commit_snapshot(offsets: DataFrame, store_dir: str, stream_id: str, seq: int
 
     The table holds one row per group and partition, so it is written as one file.
     """
-    offsets.select(*OFFSET_COLUMNS).coalesce(1).write.mode("overwrite").parquet(
+    number = stream_number(offsets.sparkSession, store_dir, stream_id)
+    offsets.select(*OFFSET_COLUMNS, F.lit(number).cast("bigint").alias("stream_no")).coalesce(1).write.mode("overwrite").parquet(
         snapshot_path(store_dir, stream_id, seq))

@@ -17,6 +17,12 @@ def test_reader_options():
     assert res["maxOffsetsPerTrigger"] == "1000"
 
 
+def test_every_partition_has_a_start_and_loss_is_an_error():
+    starts = K.with_all_partitions([("t", 1, 40)], [("t", 0), ("t", 1), ("t", 2)])
+    assert starts == [("t", 0, -2), ("t", 1, 40), ("t", 2, -2)]
+    assert K.kafka_reader_options("b1:9092", assign_offsets=K.starting_offsets_json(starts))["failOnDataLoss"] == "true"
+
+
 def test_topic_records_projection(spark):
     # Made-up Kafka rows, one a tombstone.
     schema = ("key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
