@@ -53,3 +53,25 @@ def near_groups(docs, n, percent):
             low, high = sorted((find(a), find(b)))
             root[high] = low
     return {doc: (len(sets[doc]), find(doc)) for doc in docs}
+
+
+def base_spans(text):
+    """Pattern spans (start, kind order, end) of secrets, straight from the patterns."""
+    text = text or ""
+    assign = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
+    out = [(m.start(), 0, m.end()) for m in assign.finditer(text) if len(m[2]) >= 8]
+    out += [(m.start(), 1, m.end()) for m in re.finditer(r"AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+    out += [(m.start(), 2, m.end()) for m in re.finditer(r"[0-9a-f]+", text) if len(m[0]) >= 32]
+    return sorted(out)
+
+
+def rule_counts(text):
+    """(words, characters in words, symbols, repeated lines, words in repeated windows)."""
+    text = text or ""
+    words = WORD.findall(text)
+    windows = defaultdict(list)
+    for i in range(len(words) - 2):
+        windows[tuple(words[i:i + 3])].append(i)
+    often = {i + k for at in windows.values() if len(at) > 1 for i in at for k in range(3)}
+    lines = [line for line in text.split("\n") if WORD.search(line)]
+    return len(words), sum(map(len, words)), sum(text.count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), len(often)
