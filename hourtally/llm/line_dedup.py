@@ -67,6 +67,10 @@ def _without_lines(texts: pa.Array, drops: pa.Array) -> pa.Array:
         names=["text", "n_lines", "n_dropped"])
 
 
+# A filter on the results would otherwise be moved below them and cut every text a second time.
+_without_lines = _without_lines.asNondeterministic()
+
+
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
     """Drop lines of ``min_chars`` characters or more that ``min_docs`` documents or more hold.
 
@@ -87,7 +91,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
                      .where(F.col("holders") >= min_docs).select("line_hash", "keeper"))
     drops = (pairs.join(repeated, "line_hash").where("doc_id <> keeper")
                   .groupBy(F.col("doc_id").alias("drop_id")).agg(F.collect_set("line_hash").alias("drops")))
-    whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("own_id"), F.col("text").alias("old_text"))
+    whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("own_id"))
     cut = (whole.join(drops, F.col("own_id") == F.col("drop_id"), "left")
-                .select("doc", _without_lines("old_text", "drops").alias("cut")))
+                .select("doc", _without_lines("doc.text", "drops").alias("cut")))
     return cut.select("doc", "cut.text", "cut.n_lines", "cut.n_dropped")
