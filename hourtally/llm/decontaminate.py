@@ -1,7 +1,7 @@
 """Finds benchmark items inside documents, with small edits allowed.
 
-Windows of an item's size at every word of a text are embedded by random walks
-(CGK): equal strings walk alike, and strings a few edits apart fall back into step,
+Windows of an item's size at every word of a text, or at every character in
+scripts written without spaces, are embedded by random walks (CGK): equal strings walk alike, and strings a few edits apart fall back into step,
 so edit distance turns into few differing places. Hashing a handful of places,
 many times over, finds likely items, and an exact edit distance confirms them.
 
@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from unicodedata import category, name
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,10 @@ from hourtally.llm.words import mix
 RUN = 9  # characters of a run
 SEGMENT = 1 << 20  # characters of a text that are worked on at once
 WALKS, HASHES, PLACES = 4, 15, 5
+BATCH = 20_000  # windows that are embedded at once
+# First words of the names of characters in scripts that put no spaces between words.
+UNSPACED = ("CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "KATAKANA-HIRAGANA", "HALFWIDTH", "FULLWIDTH", "BOPOMOFO", "YI", "TANGUT", "NUSHU",
+            "THAI", "LAO", "KHMER", "MYANMAR", "TIBETAN", "TAI", "NEW", "JAVANESE", "BALINESE")
 
 
 def normalize(text: str | None) -> str:
@@ -40,6 +46,26 @@ def _codes(text: str) -> np.ndarray:
         return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint8)
 
 
+@lru_cache(maxsize=1)
+def _spaced_letters() -> np.ndarray:
+    """Whether a code point is part of a word in a script with spaces; the last entry stands for all higher ones."""
+    letters = np.zeros(0x20000, dtype=bool)
+    for point in range(len(letters) - 1):
+        char = chr(point)
+        letters[point] = category(char)[0] in "LMN" and name(char, "").split(" ")[0] not in UNSPACED
+    return letters
+
+
+def _word_starts(text: str, codes: np.ndarray) -> np.ndarray:
+    """Where a match may start: anywhere but at a space or inside a word of a script with spaces."""
+    points = codes if text.isascii() else np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    letters = _spaced_letters()
+    inside = letters.take(points, mode="clip")
+    starts = points != 32
+    starts[1:] &= ~(inside[1:] & inside[:-1])
+    return np.flatnonzero(starts)
+
+
 def allowed_edits(length: int, rate: float) -> int:
     """Edits allowed in an item; short items allow fewer, so that one run stays whole."""
     return max(0, min(int(rate * length), (length - RUN) // RUN))
@@ -158,15 +184,19 @@ class ItemIndex:
         seen[len(runs) + 1:] = seen[len(runs)]
         if seen[-1] < min(c.runs for c in self.classes):
             return
-        starts = np.concatenate(([0], np.flatnonzero(codes == 32) + 1))
+        starts = _word_starts(text, codes)
+        # Most places hold too few runs even for the longest reach and the easiest items.
+        held = seen[np.minimum(starts + max(1, self.reach - RUN + 1), len(codes))] - seen[starts]
+        starts = starts[held >= min(c.runs for c in self.classes)]
         padded = None
         for number, c in enumerate(self.classes):
             held = seen[np.minimum(starts + max(1, c.reach - RUN + 1), len(codes))] - seen[starts]
             some = starts[held >= c.runs]
-            if len(some):
+            for at in range(0, len(some), BATCH):
                 if padded is None:
                     padded = np.concatenate((codes, np.zeros(self.reach, dtype=np.uint8)))
-                yield number, some, np.lib.stride_tricks.sliding_window_view(padded, c.size)[some]
+                part = some[at:at + BATCH]
+                yield number, part, np.lib.stride_tricks.sliding_window_view(padded, c.size)[part]
 
     def search(self, texts: list[str]) -> dict[tuple[int, int], int]:
         """{(text number, item number): edits} for every item found."""
@@ -177,7 +207,7 @@ class ItemIndex:
             for number, starts, windows in self.windows(text):
                 waiting.setdefault(number, []).append((np.full(len(starts), i), starts, windows))
                 sizes[number] = sizes.get(number, 0) + len(starts)
-                if sizes[number] > 20_000:
+                if sizes[number] > BATCH:
                     likely |= self._look_up(number, waiting.pop(number))
                     sizes[number] = 0
         for number, rows in waiting.items():
@@ -219,7 +249,8 @@ def find_items(docs: DataFrame, items: DataFrame, edit_rate: float = 0.08, block
 
     ``items`` has (item_id, text). Returns (doc_id, item_id, edits), the least
     number of edits, for each item in each row of ``docs``. Case and the amount of
-    white space don't count. A match starts at a word. Items under nine characters
+    white space don't count. A match starts at a word or a punctuation mark, and at any
+    character in scripts written without spaces. Items under nine characters
     identify nothing and are ignored, as are null and empty texts; short items
     allow fewer edits (see :func:`allowed_edits`). Repeated rows give repeated results.
 

@@ -64,3 +64,14 @@ def test_odd_rows(spark):
     assert got == [(0, 9, 0), (1, 9, 0), (1, 9, 0), (5, 9, 0), (6, 5, 0)]
     assert find_items(docs.limit(0), items).count() == 0
     assert find_items(docs, items.limit(0)).count() == 0
+
+
+def test_items_after_punctuation_and_without_spaces(spark):
+    rng = random.Random(5)
+    thai, han = ("".join(map(chr, range(low, low + 40))) for low in (0x0E01, 0x4E00))  # invented strings of letters, not sentences
+    write = lambda letters, n: "".join(rng.choices(letters, k=n))
+    items = [(1, write(han, 60)), (2, write(thai, 90)), (3, "which of the rivers reaches the sea first?")]
+    docs = [(1, write(han, 700) + items[0][1] + write(han, 700)), (2, write(thai, 333) + items[1][1] + write(thai, 50)),
+            (3, 'quiz/part-two:"' + items[2][1] + '"'), (4, write(han, 900)), (5, "see " + write(han, 9) + items[2][1])]
+    found = find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 0), (2, 2, 0), (3, 3, 0), (5, 3, 0)]
