@@ -282,9 +282,9 @@ def _searcher(index, key_type):
             for i, text in enumerate(batch.column(1)):
                 text = normalize(text.as_py())
                 for at in range(0, len(text), SEGMENT):
-                    at = text.rfind(" ", 0, at) + 1 if at else 0  # start at a word, so that no match is cut
+                    # A piece has the matches that start in its segment; the margins hold the rest of their text.
                     rows.append(i)
-                    pieces.append(text[at:at + 2 * SEGMENT] if len(text) - at <= 2 * SEGMENT else text[at:at + SEGMENT + 2 * own.reach])
+                    pieces.append(text[max(0, at - own.reach):at + SEGMENT + 2 * own.reach])
             best: dict[tuple[int, int], int] = {}
             if own.classes:
                 for (piece, item), edits in own.search(pieces).items():

@@ -1,6 +1,6 @@
 import random
 
-from hourtally.llm.decontaminate import Pattern, allowed_edits, find_items, normalize
+from hourtally.llm.decontaminate import SEGMENT, Pattern, allowed_edits, find_items, normalize
 
 
 def _distance(item, text):
@@ -75,3 +75,14 @@ def test_items_after_punctuation_and_without_spaces(spark):
             (3, 'quiz/part-two:"' + items[2][1] + '"'), (4, write(han, 900)), (5, "see " + write(han, 9) + items[2][1])]
     found = find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert sorted(map(tuple, found.collect())) == [(1, 1, 0), (2, 2, 0), (3, 3, 0), (5, 3, 0)]
+
+
+def test_long_unbroken_strings_hide_nothing(spark):
+    item = "which of the rivers reaches the sea first?"
+    blob = "x" * 9_000
+    text = ("word " * (SEGMENT // 5 + 1))[:SEGMENT - 8_000] + " " + blob  # the string crosses the first boundary
+    text += (" word" * SEGMENT)[:2 * SEGMENT - len(text) - 4_000] + " " + item + " word" * SEGMENT
+    across = ("word " * SEGMENT)[:SEGMENT - 20] + " " + item + " word" * 900
+    docs = spark.createDataFrame([(1, text), (2, across), (3, "x" * (2 * SEGMENT + 5_000) + " " + item)], "doc_id long, text string")
+    found = find_items(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(1, 7, 0), (2, 7, 0), (3, 7, 0)]
