@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType
 
 from hourtally.llm.tables import row_type, stored
 from hourtally.llm.words import IS_SPACE, SPACE_BYTES, shingle_hashes, text_bytes, word_hashes
@@ -26,7 +26,6 @@ from hourtally.llm.words import IS_SPACE, SPACE_BYTES, shingle_hashes, text_byte
 SIGNALS = ("symbols", "capitals", "punctuation", "repeated_lines", "repeated_words")
 # Quantiles of the good documents' signals that serve as cutoffs, loosest first.
 LEVELS = (1.0, 0.999, 0.998, 0.995, 0.99, 0.98, 0.97, 0.95)
-MAX_STRATA = 64
 
 _KIND = np.zeros(256, dtype=np.uint8)  # bits: 1 symbol, 2 capital, 4 punctuation, 8 first byte of a character in a word
 _KIND[list(b"#*$%&|<>")] |= 1
@@ -103,32 +102,35 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, limit: RiskLimit = R
     ``base_failed`` and ``kept``.
 
     Null and empty texts count no words and fail. Null languages form a stratum.
-    The ``MAX_STRATA`` languages with the most good labels have cutoffs of their
-    own and all others share one set, so the cutoffs are a small table whatever
-    the data. A stratum with too few labels to prove the limit, and a call without
-    labels, keep whatever passes the base rules.
+    Every language has cutoffs of its own, kept as one table row each. A stratum
+    with too few labels to prove the limit, and a call without labels, keep
+    whatever passes the base rules.
     """
     measured = stored(docs.select("doc_id", F.coalesce(F.col("lang"), F.lit("")).alias("stratum"), measure("text").alias("m"))
                           .select("doc_id", "stratum", "m.*"), "measured")
-    good = (labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
-                  .join(measured.select("doc_id", "stratum", "signals"), "doc_id"))
-    own = [r.stratum for r in good.groupBy("stratum").count().orderBy(F.desc("count"), "stratum").limit(MAX_STRATA).collect()]
-    named = F.when(F.col("stratum").isin(own), F.concat(F.lit("="), "stratum")).otherwise("other")
-    good = stored(good.select(named.alias("stratum"), "signals", (F.crc32(F.col("doc_id").cast("string")) % 2).alias("half")), "good")
+    good = stored(labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
+                        .join(measured.select("doc_id", "stratum", "signals"), "doc_id")
+                        .select("stratum", "signals", (F.crc32(F.col("doc_id").cast("string")) % 2).alias("half")), "good")
 
     quantiles = [F.percentile_approx(F.col("signals")[i], list(LEVELS), 10_000).alias(s) for i, s in enumerate(SIGNALS)]
-    proposed = F.broadcast(good.where("half = 0").groupBy("stratum").agg(*quantiles))  # at most MAX_STRATA + 1 rows
+    proposed = stored(good.where("half = 0").groupBy("stratum").agg(*quantiles), "proposed-cutoffs")
 
     def exceeds(level: int):
         return F.greatest(*(F.col("signals")[i] > F.col(s)[level] for i, s in enumerate(SIGNALS)))
 
-    tested = good.where("half = 1").join(proposed, "stratum").groupBy("stratum").agg(
-        F.count(F.lit(1)).alias("n"), *(F.sum(exceeds(i).cast("int")).alias(f"rejected_{i}") for i in range(len(LEVELS)))).collect()
-    levels = {r.stratum: strictest_level([r[f"rejected_{i}"] for i in range(len(LEVELS))], r.n, limit, len(tested)) for r in tested}
-    accepted = {r.stratum: [r[s][levels[r.stratum] - 1] for s in SIGNALS] for r in proposed.collect() if levels.get(r.stratum)}
-    cutoffs = docs.sparkSession.createDataFrame(list(accepted.items()), "stratum string, cutoffs array<double>")
+    rejected = F.array(*(F.sum(exceeds(i).cast("int")) for i in range(len(LEVELS))))
+    tested = stored(good.where("half = 1").join(proposed, "stratum").groupBy("stratum").agg(
+        F.count(F.lit(1)).alias("n"), rejected.alias("rejected")), "tested-cutoffs")
+    strata = tested.count()
+
+    def accepted_levels(rejected: pa.Array, n: pa.Array) -> pa.Array:
+        return pa.array([strictest_level(k, of, limit, strata) for k, of in zip(rejected.to_pylist(), n.to_pylist())], pa.int32())
+
+    level = F.arrow_udf(accepted_levels, IntegerType())("rejected", "n")
+    cutoffs = stored(tested.select("stratum", level.alias("level")).where("level > 0").join(proposed, "stratum")
+                           .select("stratum", F.array(*(F.col(s)[F.col("level") - 1] for s in SIGNALS)).alias("cutoffs")), "cutoffs")
 
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     over = F.coalesce(F.exists(F.zip_with("signals", "cutoffs", lambda x, cut: x > cut), lambda x: x), F.lit(False))
-    return (measured.withColumn("stratum", named).join(F.broadcast(cutoffs), "stratum", "left")
+    return (measured.join(cutoffs, "stratum", "left")
                     .select("doc_id", *_COUNTS, base.alias("base_failed"), (~base & ~over).alias("kept")))
