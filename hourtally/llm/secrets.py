@@ -3,7 +3,7 @@
 Assignments to secret-like names, access key ids and long hexadecimal strings are
 found by pattern. Beyond those, a long string that a byte-pair vocabulary cuts
 into unusually short tokens is random text and probably a key; known digests and
-identifiers are left out of that test.
+UUIDs are left out of that test, and identifiers are judged by their words alone.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ _KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-f
 # Identifiers: words in one case or capitalised, joined by punctuation, with digits only at a part's end; and plain numbers.
 _IDENTIFIER = re.compile(r"(?:(?:[A-Z]?[a-z]+|[A-Z]+|)[0-9]*[+/_=-]+)*(?:[A-Z]?[a-z]+|[A-Z]+|)[0-9]*")
 _CAMEL = re.compile(r"[a-z]*(?:[A-Z][a-z]{2,})+[0-9]*")
+# Numbers, punctuation and abbreviations take a token for a character or two in any identifier, so only longer words tell.
+_WORD = re.compile(r"[A-Za-z]{4,}")
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -64,11 +66,12 @@ def random_spans(text: str, found: list[tuple[int, int, int]], encoder: tiktoken
     out = []
     for m in _LONG.finditer(text):
         word = m[0]
-        if _IDENTIFIER.fullmatch(word) or _CAMEL.fullmatch(word) or _KNOWN.fullmatch(word):
+        if _KNOWN.fullmatch(word):
             continue
         if any(start < m.end() and m.start() < end for start, _, end in found):
             continue
-        if len(word) < chars_per_token * len(encoder.encode_ordinary(word)):
+        parts = _WORD.findall(word) if _IDENTIFIER.fullmatch(word) or _CAMEL.fullmatch(word) else [word]
+        if sum(map(len, parts)) < chars_per_token * sum(len(encoder.encode_ordinary(part)) for part in parts):
             out.append((m.start(), 3, m.end()))
     return out
 
