@@ -32,20 +32,22 @@ def resume_filter(messages: DataFrame, starts: DataFrame) -> DataFrame:
                     .where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).drop("_start"))
 
 
-def resume_stream(spark, brokers: str, starts: DataFrame, max_offsets_per_trigger: int | None = None) -> DataFrame:
+def resume_stream(spark, brokers: str, starts: DataFrame, partitions: list[tuple[str, int]],
+                  max_offsets_per_trigger: int | None = None) -> DataFrame:
     """A Kafka stream that resumes each partition at its start offset.
 
     ``starts`` comes from ``resume_offsets`` (committed offset, else earliest)
-    and has one row per topic partition, so collecting it is bounded by the
-    partition count. Kafka applies these offsets only when the checkpoint is
+    and has at most one row per topic partition, so collecting it is bounded by
+    the partition count. ``partitions`` lists every (topic, partition) that exists;
+    empty and new ones, which have no start, are read from their beginning. Kafka applies these offsets only when the checkpoint is
     new; a restarted query continues from its checkpoint, which is the
     authority once it exists. Archived topics replayed from files use
     ``resume_filter`` with the same start table instead.
     """
-    from hourtally.sources.kafka import read_topic_from_offsets, starting_offsets_json
+    from hourtally.sources.kafka import read_topic_from_offsets, starting_offsets_json, with_all_partitions
     rows = [(r["topic"], r["partition"], r["start_offset"]) for r in
             starts.select("topic", "partition", "start_offset").collect()]
-    return read_topic_from_offsets(spark, brokers, starting_offsets_json(rows), max_offsets_per_trigger)
+    return read_topic_from_offsets(spark, brokers, starting_offsets_json(with_all_partitions(rows, partitions)), max_offsets_per_trigger)
 
 
 def stream_transactions(messages: DataFrame, target: JobTarget, checkpoint: str,

@@ -2,6 +2,7 @@ import datetime as dt
 import json
 
 from hourtally.sources import kafka as K
+from hourtally.streaming.transactions import resume_stream
 
 
 def test_starting_offsets_json():
@@ -23,6 +24,12 @@ def test_every_partition_has_a_start_and_loss_is_an_error():
     assert K.kafka_reader_options("b1:9092", assign_offsets=K.starting_offsets_json(starts))["failOnDataLoss"] == "true"
 
 
+def test_resumed_stream_reads_partitions_without_a_start(spark, monkeypatch):
+    monkeypatch.setattr(K, "read_topic_from_offsets", lambda spark, brokers, offsets, most: json.loads(offsets))
+    starts = spark.createDataFrame([("t", 1, 40)], "topic string, partition int, start_offset long")
+    assert resume_stream(spark, "b1:9092", starts, [("t", 0), ("t", 1), ("t", 2)]) == {"t": {"0": -2, "1": 40, "2": -2}}
+
+
 def test_topic_records_projection(spark):
     # Made-up Kafka rows, one a tombstone.
     schema = ("key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
