@@ -1,6 +1,6 @@
 import random
 
-from hourtally.llm.decontaminate import SEGMENT, Pattern, allowed_edits, find_items, normalize
+from hourtally.llm.decontaminate import SEGMENT, ItemIndex, Pattern, allowed_edits, find_items, normalize
 
 
 def _distance(item, text):
@@ -86,3 +86,13 @@ def test_long_unbroken_strings_hide_nothing(spark):
     docs = spark.createDataFrame([(1, text), (2, across), (3, "x" * (2 * SEGMENT + 5_000) + " " + item)], "doc_id long, text string")
     found = find_items(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
     assert sorted(map(tuple, found.collect())) == [(1, 7, 0), (2, 7, 0), (3, 7, 0)]
+
+
+def test_recall_of_copies_with_all_edits_allowed():
+    rng = random.Random(3)
+    index = ItemIndex([(i, _prose(rng, 14 + i % 60)) for i in range(200)], 0.08)
+    want = [rng.randrange(200) for _ in range(1000)]
+    # Not normalized again: dropping a doubled space would be one edit more than allowed.
+    texts = [" ".join((_prose(rng, 40), _edited(rng, index.texts[i], index.edits[i]), _prose(rng, 40))) for i in want]
+    found = index.search(texts)
+    assert sum((k, i) in found for k, i in enumerate(want)) >= 0.99 * len(want)
