@@ -15,6 +15,7 @@ from hourtally.llm.near_dup import near_duplicates
 from hourtally.llm.quality_rules import apply_quality_rules
 from hourtally.llm.secrets import read_vocabulary, scan_secrets
 from hourtally.llm.toxicity import train_toxicity
+from hourtally.llm.whitening import fit_whitening
 from hourtally.sources.tables import read_table
 
 
@@ -86,3 +87,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     return mix_sources(docs, source_domain(F.col("source")), MIX_WEIGHTS).select(
         "doc.doc_id", "domain", "doc.lang", "doc.source", "n_tokens", "epoch")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding on the 16 leading components of the whitened space, one row per component.
+
+    ``deviation`` is null where it exceeds 64 bits.
+    """
+    vectors = read_table(spark, data_dir, "embeddings")
+    model = fit_whitening(vectors, components=16)
+    shares = F.array(*(F.lit(float(e / model.trace)) for e in model.eigenvalues)).cast("array<double>")
+    return (model.apply(vectors).select(F.col("id").alias("vec_id"), F.expr("try_cast(deviation AS bigint)").alias("deviation"),
+                                        F.posexplode("whitened").alias("at", "whitened"))
+                 .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation", "whitened",
+                         F.get(shares, F.col("at")).alias("explained"), F.lit(model.identity_error).cast("double").alias("identity_error")))
