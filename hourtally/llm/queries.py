@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hourtally.llm import quality_model
 from hourtally.llm.decontaminate import find_items
+from hourtally.llm.jaccard_join import join_similar
 from hourtally.llm.line_dedup import drop_repeated_lines
 from hourtally.llm.mixing import mix_sources
 from hourtally.llm.near_dup import near_duplicates
@@ -101,3 +102,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
                                         F.posexplode("whitened").alias("at", "whitened"))
                  .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation", "whitened",
                          F.get(shares, F.col("at")).alias("explained"), F.lit(model.identity_error).cast("double").alias("identity_error")))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of each document by links between texts that share 90% of their three-word shingles."""
+    return join_similar(read_table(spark, data_dir, "documents"), words=3, percent=90)
