@@ -10,6 +10,7 @@ from their hub in the same shingles, so they are looked for by rare common diffe
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +64,7 @@ def compare_with_hubs(pairs: DataFrame, texts: DataFrame, words: int, percent: i
     return both.mapInArrow(run, f"node {kind}, hub {kind}, linked boolean, differ array<bigint>, excess double, slack double, step double")
 
 
-def _other_pairs(compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _other_pairs(compared: DataFrame, groups: DataFrame, percent: int, last: bool) -> DataFrame:
     """Pairs of a hub's members in different components that may be similar enough.
 
     Two members x and y differ in the symmetric difference of their own differences Dx
@@ -77,6 +78,9 @@ def _other_pairs(compared: DataFrame, groups: DataFrame, percent: int) -> DataFr
     two steps at most and one not linked more, so two linked ones need not meet. Rare
     shingles come first, so few pairs meet. Of the members that share a shingle, those of the
     largest component there need not meet each other.
+
+    Unless this is the ``last`` hub, members that are both not linked to it are left
+    to the next one, which is closer to them.
     """
     open_hubs = compared.where("NOT linked").select("hub").distinct()
     placed = compared.join(open_hubs, "hub", "left_semi").join(groups, "node", "left").select(
@@ -96,7 +100,8 @@ def _other_pairs(compared: DataFrame, groups: DataFrame, percent: int) -> DataFr
     # share: y has at most |x| / t shingles and shares |Dy| at most, x shares those from ``at`` on at most.
     least = F.floor((F.col("excess") - F.col("slack") * (200 / percent)) / F.col("step") - 1e-6)
     most = F.floor((2 * (F.col("size") - F.col("at")) - F.col("excess")) / F.col("step") + 1e-6)
-    met = (ranked.withColumn("own", own).withColumn("least", F.greatest(least, F.when(own < 2, 2))).withColumn("most", most)
+    met = (ranked.withColumn("own", own).withColumn("least", F.greatest(least, F.when(own < 2, 2)))
+                 .withColumn("most", most if last else F.least(most, F.when(own > 2, 2)))
                  .where("most >= least")
                  .select("hub", "one.shingle", "own", F.explode(F.sequence("least", "most")).alias("other"), "node", "component", "excess",
                          (F.col("size") - F.col("at")).alias("left"), (F.col("component") == F.col("one.largest")).alias("in_largest")))
@@ -124,25 +129,22 @@ def similar_groups(members: DataFrame, texts: DataFrame, words: int, percent: in
     reach = stored(rest.groupBy("node").agg(F.sum("size").alias("reach")), "reach")
     texts = stored(texts.toDF("node", "text").join(reach.select("node"), "node", "left_semi").dropDuplicates(["node"]), "bucket-texts")
 
-    base, links = None, []
+    rounds = []
     while True:
         hubs = rest.join(reach, "node").groupBy("bucket").agg(F.max_by("node", F.struct("reach", -F.col("node"))).alias("hub"))
         others = stored(rest.join(hubs, "bucket").where("node <> hub"), "others")
         pairs = others.groupBy("node", "hub").agg(F.max("size").alias("size"))
-        compared = stored(compare_with_hubs(likely(pairs, base is None), texts, words, percent), "compared")
-        base = base or compared
+        compared = stored(compare_with_hubs(likely(pairs, True), texts, words, percent), "compared")
+        rounds.append(compared)
         linked = compared.where("linked").select("node", "hub")
-        links.append(linked)
         found = compared.agg(F.count(F.lit(1)).alias("n"), F.count_if("linked").alias("linked")).first()
         left = others.select("bucket", "node", "hub").join(linked, ["node", "hub"], "left_anti")
         sizes = left.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         rest = stored(left.join(sizes, "bucket").select("bucket", "node", "size"), "buckets")
         if found.linked < WORTHWHILE * found.n or rest.isEmpty():
             break
-    every = links[0]
-    for more in links[1:]:
-        every = every.union(more)
-    groups = connected_components(every)
-    pairs = _other_pairs(base, groups, percent).withColumn("size", F.lit(2))
-    more = stored(compare_with_hubs(likely(pairs, False), texts, words, percent).where("linked").select("node", "hub"), "links")
+    groups = connected_components(reduce(DataFrame.union, (r.where("linked").select("node", "hub") for r in rounds)))
+    pairs = reduce(DataFrame.union, (_other_pairs(r, groups, percent, r is rounds[-1]) for r in rounds)).distinct()
+    more = stored(compare_with_hubs(likely(pairs.withColumn("size", F.lit(2)), False), texts, words, percent)
+                  .where("linked").select("node", "hub"), "links")
     return groups if more.isEmpty() else connected_components(groups.union(more))

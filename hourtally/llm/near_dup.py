@@ -2,18 +2,14 @@
 
 A document is the set of its word shingles. Equal sets are folded into one node
 first. Many universal hash functions give each node a signature of minima, and
-bands of the signature put similar nodes into common buckets. In every bucket
-the other members are compared with one hub: first by signature, then exactly
-on the full sets. Members that are not similar enough to the hub are compared
-with others only where both differ from the hub in the same shingles, which any
-two similar ones do. So every link that the buckets show counts, yet no bucket is
-paired up. Connected components over the confirmed links name the groups.
+bands of the signature put similar nodes into common buckets. There they are compared
+with a hub, first by signature, then exactly on the full sets; see
+:mod:`hourtally.llm.links`. Connected components over the confirmed links name the groups.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType
 
-from hourtally.llm.components import connected_components
+from hourtally.llm.links import shingle_set, similar_groups
 from hourtally.llm.tables import row_type, stored
-from hourtally.llm.words import LOWER, distinct, mix, shingle_hashes, text_bytes, word_hashes
+from hourtally.llm.words import mix
 
 ROWS_PER_BAND = 4
 
@@ -46,11 +42,6 @@ def least_agreement(percent: int, size: int, miss: float = 1e-6) -> int:
     return size
 
 
-def shingle_set(text, words: int) -> np.ndarray:
-    """The different shingle hashes of an Arrow string scalar, A-Z lower-cased."""
-    return distinct(shingle_hashes(word_hashes(LOWER[text_bytes(text)]), words))
-
-
 @lru_cache(maxsize=4)
 def _hash_family(size: int) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(7)
@@ -111,70 +102,6 @@ def _likely(pairs: DataFrame, nodes: DataFrame, keep: Column) -> DataFrame:
                  .withColumn("agreement", _agreement("node_signature", "hub_signature")).where(keep).select("node", "hub"))
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Compare full shingle sets: (node, hub, linked, differ, excess, apart, around).
-
-    ``differ`` holds the shingles that only one of the two has; see
-    :func:`_other_pairs` for the last three.
-    """
-    both = (pairs.join(texts.toDF("node", "node_text"), "node").join(texts.toDF("hub", "hub_text"), "hub")
-                 .select("node", "hub", "node_text", "hub_text"))
-    b = (100 - percent) / (100 + percent)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, hub_set = None, None
-        for batch in batches:
-            linked, differ, spare, apart, around = [], [], [], [], []
-            for hub, text, hub_text in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3)):
-                if hub != last:  # the join leaves a hub's rows together
-                    last, hub_set = hub, shingle_set(hub_text, words)
-                own = shingle_set(text, words)
-                only = np.setxor1d(own, hub_set, assume_unique=True)
-                joint = (len(own) + len(hub_set) - len(only)) // 2
-                linked.append(100 * joint >= percent * (joint + len(only)))
-                differ.append(only.view(np.int64))
-                excess, slack = len(only) - b * len(own), b * len(hub_set)
-                spare.append(excess)
-                apart.append(0 if linked[-1] else len(only) + 1 - max(1, math.ceil((excess - slack) / 2 - 1e-6)))
-                around.append(max(0, len(only) - math.floor((excess + slack) / 2 - 1e-6)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.array(differ, pa.list_(pa.int64())),
-                 pa.array(spare, pa.float64()), pa.array(apart, pa.int32()), pa.array(around, pa.int32())],
-                names=["node", "hub", "linked", "differ", "excess", "apart", "around"])
-
-    kind = pairs.schema["node"].dataType.simpleString()
-    return both.mapInArrow(run, f"node {kind}, hub {kind}, linked boolean, differ array<bigint>, "
-                               "excess double, apart int, around int")
-
-
-def _other_pairs(compared: DataFrame) -> DataFrame:
-    """Pairs of a hub's members that may be similar enough though one is not linked to the hub.
-
-    Two members x and y differ in the symmetric difference of their own
-    differences Dx and Dy from the hub h. With b = (1 - t) / (1 + t) for the
-    threshold t, they are similar enough when Dx and Dy share at least
-    (excess(x) + excess(y)) / 2 shingles, where excess(x) = |Dx| - b|x|. If x is not
-    similar enough to h, that is over (b|h| + excess(y)) / 2, so never 0, and the two
-    must meet in the first few shingles of Dx and Dy in any common order: at most
-    the first ``apart`` of x and the first ``around`` of y, and fewer the more the
-    pair has to share. Rare shingles come first, so few pairs meet.
-    """
-    open_hubs = compared.where("NOT linked").select("hub").distinct()
-    one = compared.join(open_hubs, "hub", "left_semi").select("hub", "node", F.struct("excess", "apart", "around").alias("limits"), F.explode("differ").alias("shingle"))
-    often = one.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
-    first = (one.join(often, ["hub", "shingle"], "left").groupBy("hub", "node")
-                .agg(F.first("limits").alias("limits"),
-                     F.sort_array(F.collect_list(F.struct(F.coalesce("often", F.lit(1)).alias("often"), "shingle"))).alias("differ"))
-                .select("hub", "node", "limits.*", F.size("differ").alias("size"), F.posexplode("differ").alias("at", "one"))
-                .where("one.often > 1 AND at < greatest(apart, around)")
-                .select("hub", "one.shingle", "node", "apart", "around", "excess", "at", (F.col("size") - F.col("at")).alias("left")))
-    x = first.where("at < apart").select("hub", "shingle", *(F.col(c).alias(f"x_{c}") for c in ("node", "excess", "left")))
-    y = first.where("at < around").select("hub", "shingle", *(F.col(c).alias(f"y_{c}") for c in ("node", "excess", "left")))
-    return (x.join(y, ["hub", "shingle"])
-             .where("x_node <> y_node AND least(x_left, y_left) >= (x_excess + y_excess) / 2 - 1e-6")
-             .select(F.greatest("x_node", "y_node").alias("node"), F.least("x_node", "y_node").alias("hub")).distinct())
-
-
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -194,30 +121,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                    .agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"),
                         F.first("signature").alias("signature")), "shingle-sets")
 
-    spread = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = stored(spread.join(shared, "bucket"), "buckets")
-    # The hub is the member that meets the most others over all its buckets: in a
-    # group of edited copies that is the text they were made from.
-    reach = members.groupBy("node").agg(F.sum("size").alias("reach"))
-    hubs = stored(members.join(reach, "node").groupBy("bucket").agg(F.max_by("node", F.struct("reach", -F.col("node"))).alias("hub")),
-                  "hubs")
-    texts = stored(docs.select(F.col("doc_id").alias("node"), "text")
-                   .join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "bucket-texts")
     agree = F.col("agreement") >= least_agreement(percent, bands * ROWS_PER_BAND)
 
-    # Members of larger buckets are compared with the hub even if they look unlike
-    # it: their differences from the hub also serve to compare them with each other.
-    first = (members.join(hubs, "bucket").where("node <> hub").groupBy("node", "hub").agg(F.max("size").alias("size")))
-    compared = stored(_compared(_likely(first, nodes, agree | (F.col("size") > 2)), texts, words, percent), "compared")
-    links = compared.where("linked").select("node", "hub")
-    groups = connected_components(links)
-
-    rest = _other_pairs(compared)
-    more = stored(_compared(_likely(rest, nodes, agree), texts, words, percent).where("linked").select("node", "hub"), "links")
-    if not more.isEmpty():
-        groups = connected_components(groups.union(more))
+    def likely(pairs: DataFrame, first: bool) -> DataFrame:
+        # Members of larger buckets are compared with the first hub even if they look unlike
+        # it: their differences from that hub also serve to compare them with each other.
+        return _likely(pairs, nodes, agree | (F.col("size") > 2) if first else agree)
 
+    groups = similar_groups(nodes.select("node", F.explode("buckets").alias("bucket")), docs.select("doc_id", "text"), words, percent, likely)
     by_set = (nodes.select("set_hash", "node").join(groups, "node", "left")
                    .select("set_hash", F.coalesce("component", "node").alias("component_id")))
     return (sketches.select("doc_id", "n_shingles", "set_hash").join(by_set, "set_hash", "left")
