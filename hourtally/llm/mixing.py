@@ -20,9 +20,16 @@ from hourtally.llm.tables import stored
 TREE = ("domain", "lang", "source")
 
 
+# Scripts that are written without spaces between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+
+
 def count_tokens(text: Column) -> Column:
-    """Tokens of a text, taken as its words between white space; none for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+    """An estimate of a text's tokens: its words between white space, and each letter of unspaced scripts; none for null."""
+    words = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
+    mixed = F.regexp_count(text, F.lit(rf"[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]+"))
+    only_ascii = F.octet_length(text) == F.char_length(text)  # where both patterns count alike, the short one is faster
+    return F.coalesce(F.when(only_ascii, words).otherwise(mixed), F.lit(0)).cast("bigint")
 
 
 def weight_of(names: Column, weights: dict[str, float]) -> Column:
@@ -53,7 +60,8 @@ def _share(nodes: DataFrame, parents: list[str], weight: Column) -> DataFrame:
 
 def share_budget(leaves: DataFrame, total: Column, weights: dict[str, dict[str, float]], max_epochs: int) -> DataFrame:
     """The token budget of every leaf (domain, lang, source, supply)."""
-    rooms = leaves.withColumn("room", F.col("supply") * max_epochs)
+    used = F.least(*(weight_of(F.col(c), weights.get(c, {})) for c in TREE)) > 0
+    rooms = leaves.withColumn("room", F.when(used, F.col("supply") * max_epochs).otherwise(0))
     budgets = None
     for depth, name in enumerate(TREE):
         level = rooms.groupBy(*TREE[:depth + 1]).agg(F.sum("room").alias("room"))
@@ -83,8 +91,8 @@ def mix_sources(docs: DataFrame, domain: Column, weights: dict[str, dict[str, fl
     with the whole passes only. Rows without a doc_id share one place in the order.
     An empty table gives no rows.
 
-    A source's order is cut into ranges of the hash, more of them for more
-    documents. Ranges are summed first, and only the one range in which a budget
+    A source's order is that of a seeded hash, so it does not depend on other documents, and is
+    cut into ranges by the hash's highest bits. Ranges are summed first, and only the one range in which a budget
     ends is looked at row by row, so no source has to fit one task.
     """
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id"), domain.alias("domain"), "lang", "source",
@@ -97,13 +105,12 @@ def mix_sources(docs: DataFrame, domain: Column, weights: dict[str, dict[str, fl
     plan = stored(budgets.select(*(F.col(c).alias(f"leaf_{c}") for c in TREE), "passes",
                                  F.greatest(F.col("budget") - F.col("passes") * F.col("supply"), F.lit(0.0)).alias("rest")), "mix-plan")
 
-    ranges = max(64, light.count() // 10_000)
     place = F.xxhash64(F.lit(seed), F.col("passes"), F.col("doc_id"))
     leaf = [f"leaf_{c}" for c in TREE]
 
     def planned(table: DataFrame) -> DataFrame:
         return (table.join(plan, [table[c].eqNullSafe(plan[f"leaf_{c}"]) for c in TREE])
-                     .withColumn("place", place).withColumn("range", F.pmod(F.shiftright("place", 20), F.lit(ranges))))
+                     .withColumn("place", place).withColumn("range", F.shiftright("place", 48)))
 
     sums = planned(light).groupBy(*leaf, "rest", "range").agg(F.sum("n_tokens").alias("tokens"))
     upto = F.sum("tokens").over(Window.partitionBy(*leaf).orderBy("range"))

@@ -33,7 +33,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     counts = [F.col("found.counts")[i].alias(name) for i, name in enumerate(("n_assign", "n_access", "n_hex", "n_random"))]
     return scan_secrets(read_table(spark, data_dir, "documents"), ranks).select(
-        "doc_id", *counts, F.sha2("found.base", 256).alias("base_sha256"), F.col("found.spans").alias("spans"))
+        "doc_id", *counts[:3], F.sha2("found.base", 256).alias("base_sha256"), F.col("found.spans").alias("spans"), counts[3])
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     found = (dealt.withColumn("inside", F.max_by(response, full).over(own)).where("kind = 'revisit'")
                   .join(ranges, ["page", "range"]).withColumn("response", F.when(
                       F.col("captured_at").isNotNull(), F.coalesce("inside", "before"))))
-    same = lambda name: F.col("own")[name].eqNullSafe(F.col("response.headers")[name])
+    plain = lambda value: F.regexp_replace(value, r"^\s*W/", "")  # a weak ETag matches the strong one
+    same = lambda name: plain(F.col("own")[name]).eqNullSafe(plain(F.col("response.headers")[name]))
     valid = F.when(F.col("own")["etag"].isNotNull(), same("etag")).when(
         F.col("own")["last-modified"].isNotNull(), same("last-modified")).otherwise(True)
     outcome = F.when(F.col("response").isNull(), "no_response").when(valid, "resolved").otherwise("changed")

@@ -32,7 +32,8 @@ _LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 _KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
                     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})")
 # Identifiers: words in one case or capitalised, joined by punctuation, with digits only at a part's end; and plain numbers.
-_IDENTIFIER = re.compile(r"(?:(?:[A-Z]?[a-z]+|[A-Z]+|)[0-9]*[+/_=-]+)*(?:[A-Z]?[a-z]+|[A-Z]+|)[0-9]*")
+_PART = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+|)[0-9]*")
+_PUNCTUATION = re.compile(r"[+/_=-]+")
 _CAMEL = re.compile(r"[a-z]*(?:[A-Z][a-z]{2,})+[0-9]*")
 # Numbers, punctuation and abbreviations take a token for a character or two in any identifier, so only longer words tell.
 _WORD = re.compile(r"[A-Za-z]{4,}")
@@ -61,17 +62,28 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return out + [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
 
 
+def _is_identifier(word: str) -> bool:
+    return all(map(_PART.fullmatch, _PUNCTUATION.split(word))) or bool(_CAMEL.fullmatch(word))
+
+
+def _tokens(text: str, encoder: tiktoken.Encoding, piece: int = 1000) -> int:
+    """Tokens of a text; long ones are cut, as merging takes more than proportional time in an unbroken string."""
+    return sum(len(encoder.encode_ordinary(text[at:at + piece])) for at in range(0, len(text), piece))
+
+
 def random_spans(text: str, found: list[tuple[int, int, int]], encoder: tiktoken.Encoding, chars_per_token: float) -> list:
     """Long strings outside ``found`` that need a token for every few characters."""
     out = []
+    known, reach = sorted((start, end) for start, _, end in found), 0
+    at = 0
     for m in _LONG.finditer(text):
         word = m[0]
-        if _KNOWN.fullmatch(word):
-            continue
-        if any(start < m.end() and m.start() < end for start, _, end in found):
+        while at < len(known) and known[at][0] < m.end():  # spans that begin before this string ends
+            reach, at = max(reach, known[at][1]), at + 1
+        if reach > m.start() or _KNOWN.fullmatch(word):
             continue
-        parts = _WORD.findall(word) if _IDENTIFIER.fullmatch(word) or _CAMEL.fullmatch(word) else [word]
-        if sum(map(len, parts)) < chars_per_token * sum(len(encoder.encode_ordinary(part)) for part in parts):
+        parts = _WORD.findall(word) if _is_identifier(word) else [word]
+        if sum(map(len, parts)) < chars_per_token * sum(_tokens(part, encoder) for part in parts):
             out.append((m.start(), 3, m.end()))
     return out
 

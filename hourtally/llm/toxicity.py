@@ -154,6 +154,8 @@ class ToxicityModel:
         if not self.trees:
             return rows.select("doc", F.lit(0.0).alias("score"))
         scored = self.trees.transform(rows.withColumn("features", array_to_vector("described")))
+        if not self.calibration:
+            return scored.select("doc", _raw(scored).alias("score"))
         return (self.calibration.transform(scored.select("doc", _raw(scored)))
                     .select("doc", F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("score")))
 
@@ -167,7 +169,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 12_000,
 
     ``labels`` has (doc_id, label). A quarter of the sample is held back for the
     calibration, so that it sees scores of texts that the trees and the lexicon
-    have not learned from.
+    have not learned from. With so few labels that none is held back, scores stay uncalibrated.
     """
     sample = labelled_sample(docs, labels, max_labels)
     held_back = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
@@ -179,5 +181,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 12_000,
         "features", array_to_vector("described"))
     model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=10, seed=5).fit(rows.where("NOT held_back"))
     scored = model.transform(rows.where("held_back"))
+    if scored.isEmpty():
+        return ToxicityModel(lexicon, model, None)
     calibration = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(scored.select("label", _raw(scored)))
     return ToxicityModel(lexicon, model, calibration)

@@ -2,7 +2,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from hourtally.llm.mixing import mix_sources
+from hourtally.llm.mixing import count_tokens, mix_sources
 from hourtally.llm.revisits import canonical_url, resolve_revisits
 from hourtally.llm.token_counts import commit_changes, token_totals
 from hourtally.session import new_run_dir
@@ -23,6 +23,21 @@ def test_shortages_go_to_siblings_first(spark):
     assert mix_sources(docs.limit(0), F.col("domain")).count() == 0
 
 
+def test_shares_of_unused_branches_go_to_others(spark):
+    """Language xx has weight 0, so domain a can use little of its half and domain b gets the rest."""
+    sizes = {("a", "en"): 2, ("a", "xx"): 400, ("b", "en"): 400}
+    rows = [(f"{d}{la}{i}", "word " * 10, la, "s", d) for (d, la), n in sizes.items() for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, lang string, source string, domain string")
+    out = mix_sources(docs, F.col("domain"), {"lang": {"xx": 0.0}}, total_tokens=2000, max_epochs=1)
+    got = {r.domain: r.n for r in out.groupBy("domain").agg(F.sum("n_tokens").alias("n")).collect()}
+    assert got == {"a": 20, "b": 1980}
+
+
+def test_tokens_of_unspaced_scripts(spark):
+    texts = [("two words",), ("今天天气很好",), ("新 news はい é",), (None,), (" ",)]
+    assert [r[0] for r in spark.createDataFrame(texts, "t string").select(count_tokens(F.col("t"))).collect()] == [2, 6, 5, 0, 0]
+
+
 def test_canonical_urls(spark):
     urls = ["HTTP://User@WWW.Example.com:80/a/B?b=2&a=1#top", "https://example.com/a/B?a=1&b=2", "http://example.com", "not a url", None,
             "http://example.com:8080/"]
