@@ -34,7 +34,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated lines from the texts; a document left without any text goes, unless it had none before."""
-    cut = drop_repeated_lines(docs).where("n_dropped = 0 OR trim(text) <> ''")
+    cut = drop_repeated_lines(docs).where(F.expr("n_dropped = 0") | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     new = {"text": F.col("text"), "n_chars": F.when(F.col("n_dropped") > 0, F.length("text").cast("bigint")).otherwise(F.col("doc.n_chars"))}
     return cut.select(*(new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
 
@@ -50,8 +50,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mixture: the columns of documents, with ``epoch`` numbering the copies of a document."""
-    return mix_sources(docs, source_domain(F.col("source")), MIX_WEIGHTS).select("doc.*", "domain", "epoch")
+    """The training mixture: the columns of documents, with ``epoch`` numbering the copies of a document.
+
+    The documents' own columns ``domain`` and ``epoch``, if any, give way to those of the mixture.
+    """
+    own = [F.col(f"doc.`{c}`") for c in docs.columns if c.lower() not in ("domain", "epoch")]
+    return mix_sources(docs, source_domain(F.col("source")), MIX_WEIGHTS).select(*own, "domain", "epoch")
 
 
 STAGES = [
