@@ -8,7 +8,7 @@ aggregation over the messages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 OFFSET_COLUMNS = ("groupid", "topic", "partitionid", "offset")
@@ -76,3 +76,36 @@ def upsert_offsets(stored: DataFrame, ranges: DataFrame, group: str) -> DataFram
     keep = stored.select(*OFFSET_COLUMNS).join(
         new.select("groupid", "topic", "partitionid"), ["groupid", "topic", "partitionid"], "left_anti")
     return keep.unionByName(new)
+
+
+# Offsets per range in which a task looks for gaps.
+GAP_RANGE = 1_000_000
+
+
+def missing_ranges(records: DataFrame, width: int = GAP_RANGE) -> DataFrame:
+    """Runs of offsets that no record has, between a partition's smallest and largest one.
+
+    A topic partition is cut into ranges of ``width`` offsets, each searched on its own, so no
+    task holds a whole partition. Only each range's first and last offset go on to
+    the step that looks for gaps between ranges.
+    """
+    ranged = records.select("topic", "partition", "offset", F.floor(F.col("offset") / width).alias("range"))
+    inside = Window.partitionBy("topic", "partition", "range").orderBy("offset")
+    borders = ranged.groupBy("topic", "partition", "range").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    between = Window.partitionBy("topic", "partition").orderBy("range")
+    before = (ranged.select("topic", "partition", F.lag("offset").over(inside).alias("before"), F.col("offset").alias("at"))
+                    .union(borders.select("topic", "partition", F.lag("last").over(between), "first")))
+    return before.where("at - before > 1").select("topic", "partition", (F.col("before") + 1).alias("from_offset"), F.col("at").alias("until_offset"))
+
+
+def lost_records(records: DataFrame, stored: DataFrame, group: str) -> DataFrame:
+    """Ranges of records that a consumer group can no longer get.
+
+    ``cause`` is "missing" for gaps between the records present, and "expired" where
+    the group's committed offset lies below the partition's first record.
+    """
+    earliest = records.groupBy("topic", "partition").agg(F.min("offset").alias("until_offset"))
+    expired = (earliest.join(group_offsets(stored, group), ["topic", "partition"]).where("stored_offset < until_offset")
+                       .select("topic", "partition", F.col("stored_offset").alias("from_offset"), "until_offset", F.lit("expired").alias("cause")))
+    every = missing_ranges(records).withColumn("cause", F.lit("missing")).unionByName(expired)
+    return every.select("topic", "partition", "from_offset", "until_offset", (F.col("until_offset") - F.col("from_offset")).alias("lost"), "cause")

@@ -39,7 +39,25 @@ def offset_commit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.upsert_offsets(_stored(spark, data_dir), ranges, DASHBOARD_GROUP)
 
 
+def record_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that the dashboard group has lost, as ranges of offsets."""
+    return O.lost_records(_topic(spark, data_dir), _stored(spark, data_dir), DASHBOARD_GROUP)
+
+
 # Reference SQL (DuckDB, tables registered as views) for the offset queries.
+RECORD_LOSS_SQL = """
+WITH steps AS (SELECT topic, "partition", "offset" AS here,
+                      lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS before
+               FROM request_messages),
+     firsts AS (SELECT topic, "partition", min("offset") AS first FROM request_messages GROUP BY ALL),
+     stored AS (SELECT topic, partitionid AS "partition", min("offset") AS next
+                FROM stored_offsets WHERE groupid = 'txn-dashboard' GROUP BY ALL)
+SELECT topic, "partition", before + 1 AS from_offset, here AS until_offset, here - before - 1 AS lost, 'missing' AS cause
+FROM steps WHERE here - before > 1
+UNION ALL
+SELECT topic, "partition", next, first, first - next, 'expired' FROM firsts JOIN stored USING (topic, "partition") WHERE next < first
+"""
+
 OFFSET_RANGES_SQL = """
 SELECT topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset,
        count(*) AS records

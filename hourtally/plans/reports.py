@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from hourtally.functions.fields import pad_user_id
-from hourtally.functions.times import hour_key, local_date_from_millis, week_label, ymd_key
+from hourtally.functions.times import hour_key, hour_key_from_number, hour_number, local_date_from_millis, week_label, ymd_key
 from hourtally.operators import amounts as A
 from hourtally.operators import requests as R
 from hourtally.operators.words import window_start
@@ -129,6 +129,40 @@ def weekly_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  F.count(F.lit(1)).alias("items")))
 
 
+def weekly_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each first week come back in later weeks (weeks start on Monday).
+
+    Items are summed to one row per user and week before weeks are counted.
+    """
+    monday = F.trunc(local_date_from_millis("begintime"), "week")
+    active = T.explode_items(spark, data_dir).groupBy("user_id", monday.alias("week")).agg(F.sum("amount").alias("amount"))
+    first = active.withColumn("first_week", F.min("week").over(Window.partitionBy("user_id")))
+    cohorts = (first.groupBy("first_week", (F.datediff("week", "first_week") / 7).cast("int").alias("weeks_later"))
+                    .agg(F.count(F.lit(1)).alias("users"), F.sum("amount").alias("amount")))
+    # Every cohort has its own week 0, with all its users.
+    whole = F.max(F.when(F.col("weeks_later") == 0, F.col("users"))).over(Window.partitionBy("first_week"))
+    return cohorts.withColumn("share", F.col("users") / whole)
+
+
+def system_day_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each system's amount up to each hour of a day, beside the day before up to the same hour.
+
+    The day before joins as rows of its own, moved one day on, so an hour finds
+    the latest sum at or before it even if that hour had no items then.
+    """
+    day = local_date_from_millis("begintime")
+    hours = (T.explode_items(spark, data_dir).groupBy("system", F.floor(hour_number("begintime")).alias("number"), day.alias("day"))
+              .agg(F.sum("amount").alias("amount")))
+    so_far = Window.partitionBy("system", "day").orderBy("number")
+    today = hours.withColumn("day_to_date", F.sum("amount").over(so_far))
+    before = today.select("system", (F.col("number") + 24).alias("number"), F.date_add("day", 1).alias("day"), F.col("day_to_date").alias("sum_then"))
+    both = today.unionByName(before, allowMissingColumns=True)
+    latest = F.last("sum_then", ignorenulls=True).over(so_far.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return (both.withColumn("previous_day_to_date", F.coalesce(latest, F.lit(0).cast("bigint"))).where("amount IS NOT NULL")
+                .select("system", ymd_key(F.col("day")).alias("day_key"), F.substring(hour_key_from_number("number"), 9, 2).alias("hour"),
+                        "amount", "day_to_date", "previous_day_to_date"))
+
+
 def hourly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct transacting users and amount per Shanghai hour (exact)."""
     items = T.explode_items(spark, data_dir)

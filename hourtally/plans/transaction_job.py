@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from hourtally.operators.amounts import sum_by_user_hour_system
 from hourtally.operators.joins import broadcast_if_small
@@ -22,6 +23,8 @@ from hourtally.sinks.tables import write_amount_tables, write_quarantine
 from hourtally.sources.offsets import commit_snapshot, read_latest_snapshot, read_snapshot
 
 DASHBOARD_GROUP = "txn-dashboard"
+# The stream id under which corrected records are added to the tables.
+RECOVERY_STREAM = "recovery"
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,10 @@ class JobTarget:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def recovered(self) -> str:
+        return f"{self.root}/recovered"
+
     @property
     def offsets(self) -> str:
         return f"{self.root}/offsets"
@@ -93,9 +100,14 @@ def read_tables(spark: SparkSession, target: JobTarget, table: str) -> DataFrame
 
 
 def committed_batches(spark: SparkSession, target: JobTarget) -> DataFrame:
-    """(stream_id, batch_id) of every batch whose offsets snapshot, its commit record, exists."""
+    """(stream_id, batch_id) of every batch whose commit record exists: its offsets, or its recovered records."""
     snaps = spark.read.parquet(target.offsets)
-    return snaps.select("stream_id", F.col("seq").cast("bigint").alias("batch_id")).distinct()
+    done = snaps.select("stream_id", F.col("seq").cast("bigint").alias("batch_id")).distinct()
+    try:
+        recovered = spark.read.parquet(target.recovered)
+    except AnalysisException:
+        return done
+    return done.union(recovered.select("stream_id", F.col("batch_id").cast("bigint")).distinct())
 
 
 def read_committed(spark: SparkSession, target: JobTarget, table: str) -> DataFrame:

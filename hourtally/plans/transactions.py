@@ -54,6 +54,11 @@ def sum_by_user_hour_system(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.sum_by_user_hour_system(explode_items(spark, data_dir))
 
 
+def repeat_free_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly sums that count a request once however often it was sent, and what its copies add."""
+    return A.sum_without_repeats(messages(spark, data_dir), explode_items(spark, data_dir))
+
+
 def user_hour_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.user_hour_deltas(sum_by_user_hour_system(spark, data_dir))
 
