@@ -7,6 +7,8 @@ previous state: readers take the newest complete snapshot.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -34,7 +36,7 @@ def read_offsets(spark: SparkSession, path: str | None = None, jdbc_url: str | N
 
 def snapshot_path(store_dir: str, stream_id: str, seq: int) -> str:
     """Folder of one committed snapshot: one per stream and batch."""
-    return f"{store_dir}/stream_id={stream_id}/seq={seq:012d}"
+    return f"{store_dir}/stream_id={quote(stream_id, safe='')}/seq={seq:012d}"
 
 
 def read_snapshot(spark: SparkSession, store_dir: str, stream_id: str, seq: int) -> DataFrame | None:
@@ -45,8 +47,19 @@ def read_snapshot(spark: SparkSession, store_dir: str, stream_id: str, seq: int)
         return None
 
 
-def stream_number(spark: SparkSession, store_dir: str, stream_id: str) -> int:
-    """The number of a stream: its own if it has committed before, else one above all others."""
+def stream_number(spark: SparkSession, store_dir: str, stream_id: str, seq: int) -> int:
+    """The number of a stream: its own if it has committed before, else one above all others.
+
+    The batch before ``seq`` knows it, so a running stream reads one snapshot. Only
+    a stream's first batch, and a batch after one without offsets, looks through the store.
+    """
+    if seq > 0:
+        try:
+            before = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_path(store_dir, stream_id, seq - 1)).select("stream_no").first()
+        except AnalysisException:
+            before = None
+        if before and before.stream_no is not None:
+            return before.stream_no
     try:
         snaps = spark.read.schema(f"{SNAPSHOT_SCHEMA}, stream_id string").parquet(store_dir)
     except AnalysisException:
@@ -87,6 +100,6 @@ def commit_snapshot(offsets: DataFrame, store_dir: str, stream_id: str, seq: int
 
     The table holds one row per group and partition, so it is written as one file.
     """
-    number = stream_number(offsets.sparkSession, store_dir, stream_id)
+    number = stream_number(offsets.sparkSession, store_dir, stream_id, seq)
     offsets.select(*OFFSET_COLUMNS, F.lit(number).cast("bigint").alias("stream_no")).coalesce(1).write.mode("overwrite").parquet(
         snapshot_path(store_dir, stream_id, seq))

@@ -2,16 +2,18 @@
 
 A topic table (``topic, partition, offset, kafka_ts, value``) is cut into
 segments of consecutive offsets per partition. Segments are written one after
-another, so their files' modification times follow offset order, and the
-file stream source with one file per trigger replays every partition in
-offset order, the way a topic consumer reads it. This is how backfills and
-tests drive the streaming jobs without a broker.
+another, and a stream that drains each of them before the next one is written
+replays every partition in offset order, in one batch per segment, the way a topic
+consumer reads what has arrived. This is how backfills and tests drive the
+streaming jobs without a broker.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourtally.operators.joins import broadcast_if_small
@@ -30,6 +32,23 @@ def segment_of(messages: DataFrame, segments: int) -> DataFrame:
     return j.withColumn("_segment", seg.cast("int")).drop("_lo", "_hi")
 
 
+def deliver_topic(messages: DataFrame, segment: Column, path: str) -> Iterator[int]:
+    """Write the records segment by segment, in ascending order, and yield after each one.
+
+    ``segment`` numbers the records' segments; there are only as many as batches to come. A
+    topic partition's records of one segment share a file, so a large partition is
+    still spread over as many tasks as it has segments.
+    """
+    staged = (messages.select("topic", "partition", "offset", "kafka_ts", "value", segment.cast("bigint").alias("_segment"))
+                      .repartition("topic", "partition", "_segment").persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        for row in staged.select("_segment").distinct().orderBy("_segment").collect():
+            staged.where(F.col("_segment") == row[0]).drop("_segment").write.mode("overwrite").parquet(f"{path}/seg-{row[0]:012d}")
+            yield row[0]
+    finally:
+        staged.unpersist()
+
+
 def write_topic_segments(messages: DataFrame, path: str, segments: int,
                          only: range | None = None) -> list[str]:
     """Write ``segments`` folders of consecutive offsets, oldest first; returns their paths.
@@ -39,10 +58,10 @@ def write_topic_segments(messages: DataFrame, path: str, segments: int,
     (for example the segments that arrived since a stop).
     """
     staged = segment_of(messages.select("topic", "partition", "offset", "kafka_ts", "value"), segments)
-    # One hash shuffle by topic partition, shared by all segments: each segment
-    # then holds a partition's records in a single file, so every micro-batch
-    # reads a contiguous offset range of each partition it touches.
-    staged = staged.repartition("topic", "partition").persist(StorageLevel.MEMORY_AND_DISK)
+    # One hash shuffle shared by all segments: each segment then holds a partition's
+    # records in a single file, so every micro-batch reads a contiguous offset
+    # range of each partition it touches.
+    staged = staged.repartition("topic", "partition", "_segment").persist(StorageLevel.MEMORY_AND_DISK)
     paths = []
     try:
         for i in (only if only is not None else range(segments)):
@@ -54,12 +73,14 @@ def write_topic_segments(messages: DataFrame, path: str, segments: int,
     return paths
 
 
-def read_topic_segments(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the segments under ``path`` in the order they were written.
+def read_topic_segments(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the segments under ``path`` in the order they were written; by default all that are there at once.
 
     Files are taken oldest first. Every file of a segment is older than every
     file of the next one, so any number of files per trigger keeps each
     partition's offsets in order across batches.
     """
-    return (spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-                 .parquet(f"{path}/seg-*"))
+    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(f"{path}/seg-*")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from hourtally.functions.fields import pad_user_id
 from hourtally.functions.times import day_key_from_millis, hour_key
@@ -32,6 +33,15 @@ def resume_filter(messages: DataFrame, starts: DataFrame) -> DataFrame:
                     .where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).drop("_start"))
 
 
+def saved_starts(spark, path: str, compute) -> DataFrame:
+    """The start table saved at ``path``, computed and saved on the first call."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        compute().write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+
 def resume_stream(spark, brokers: str, starts: DataFrame, partitions: list[tuple[str, int]],
                   max_offsets_per_trigger: int | None = None) -> DataFrame:
     """A Kafka stream that resumes each partition at its start offset.

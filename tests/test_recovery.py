@@ -1,3 +1,5 @@
+import glob
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -6,7 +8,7 @@ from pyspark.sql import functions as F
 from hourtally.functions import times
 from hourtally.session import checkpoint_root, new_run_dir
 from hourtally.sinks.tables import write_batch_partition
-from hourtally.sources.offsets import OFFSET_SCHEMA, commit_snapshot, read_latest_snapshot
+from hourtally.sources.offsets import OFFSET_SCHEMA, commit_snapshot, read_latest_snapshot, read_snapshot, snapshot_path
 
 
 def _offset(spark, store):
@@ -23,6 +25,22 @@ def test_newest_offsets_after_two_lost_checkpoints(spark):
     assert _offset(spark, store) == [61]
 
 
+def test_a_running_stream_reads_one_snapshot(spark):
+    """All other snapshots are unreadable here, so a commit that looked at them would fail."""
+    store = f"{new_run_dir(spark, 'offsets')}/offsets"
+    table = spark.createDataFrame([("g", "t", 0, 10)], OFFSET_SCHEMA)
+    for batch in range(3):
+        commit_snapshot(table, store, "s/1", batch)
+    for batch in range(2):
+        for part in glob.glob(f"{snapshot_path(store, 's/1', batch)}/part-*"):
+            with open(part, "wb") as file:
+                file.write(b"made unreadable for the test")
+        for checksum in glob.glob(f"{snapshot_path(store, 's/1', batch)}/.part-*"):
+            os.unlink(checksum)
+    commit_snapshot(table, store, "s/1", 3)
+    assert read_snapshot(spark, store, "s/1", 3).first().offset == 10
+
+
 def test_a_retry_without_rows_replaces_the_old_ones(spark):
     path = f"{new_run_dir(spark, 'retry')}/table"
     rows = spark.range(3)

@@ -1,9 +1,11 @@
 from pyspark.sql import functions as F
 
+from hourtally.operators import requests as R
+from hourtally.operators.amounts import sum_by_user_hour_system
 from hourtally.plans import streams as PS
 from hourtally.plans import transactions as T
 from hourtally.plans import words as PW
-from hourtally.plans.transaction_job import JobTarget, run_transaction_batch
+from hourtally.plans.transaction_job import JobTarget, committed_batches, run_transaction_batch
 from hourtally.session import new_run_dir
 from hourtally.sinks.tables import read_amount_tables
 
@@ -19,9 +21,26 @@ def test_stream_equals_backfill_regrouped(spark, sf0001):
                  batch.select("user_id", "day_key", "hour", "system", "amount"))
 
 
+def test_every_segment_is_a_batch(spark, sf0001):
+    target, _ = PS.run_transaction_stream(spark, sf0001, "batches-test")
+    assert sorted(r.batch_id for r in committed_batches(spark, target).collect()) == list(range(PS.SEGMENTS))
+
+
+def test_amounts_by_batch(spark, sf0001):
+    """Each UTC day of append time is a batch; a late request counts in the batch that read it."""
+    topic = T.messages(spark, sf0001)
+    day = F.to_date(F.col("kafka_ts"))
+    numbers = topic.select(day.alias("day")).distinct().orderBy("day").collect()
+    got = PS.hourly_amounts_by_batch(spark, sf0001)
+    assert got.select("stream_id").distinct().count() == 1 and len(numbers) > 20
+    assert _same(got.groupBy("user_id", "hour_key", "system").agg(F.sum("amount")), T.sum_by_user_hour_system(spark, sf0001))
+    for number in (0, 7, len(numbers) - 1):
+        records = topic.where(day == numbers[number].day)
+        want = sum_by_user_hour_system(R.explode_items(R.valid_requests(R.decode_requests(records))))
+        assert _same(got.where(F.col("batch_id") == number).drop("stream_id", "batch_id"), want)
+
+
 def test_restart_processes_rest_once(spark, sf0001):
-    from hourtally.operators import requests as R
-    from hourtally.operators.amounts import sum_by_user_hour_system
     from hourtally.plans.offsets import resume_offsets
     from hourtally.streaming.transactions import resume_filter
     got = PS.transaction_restart_job(spark, sf0001)
