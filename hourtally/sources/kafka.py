@@ -68,8 +68,18 @@ def read_topics(spark: SparkSession, brokers: str, topics: str, min_partitions:
     return topic_records(spark.readStream.format("kafka").options(**opts).load())
 
 
-def publish_lines(lines: DataFrame, brokers: str, topic: str, checkpoint: str):
-    """Publish each line (``value`` bytes or text) as one record of ``topic``."""
-    return (lines.select(F.col("value").cast("binary").alias("value")).writeStream.format("kafka")
-                 .option("kafka.bootstrap.servers", brokers).option("topic", topic)
-                 .option("checkpointLocation", checkpoint).start())
+def line_records(lines: DataFrame) -> DataFrame:
+    """Lines (``value`` bytes or text, ``headers`` map) in the form of the Kafka writer."""
+    headers = F.transform(F.map_entries("headers"), lambda e: F.struct(e["key"].alias("key"), e["value"].cast("binary").alias("value")))
+    return lines.select(F.col("value").cast("binary").alias("value"), headers.alias("headers"))
+
+
+def publish_lines(lines: DataFrame, brokers: str, topic: str, checkpoint: str | None = None):
+    """Publish each line as one record of ``topic`` with its headers.
+
+    A stream needs a ``checkpoint`` and is returned as a running query; a batch is published at once.
+    """
+    records = line_records(lines)
+    writer = records.writeStream.option("checkpointLocation", checkpoint) if lines.isStreaming else records.write
+    writer = writer.format("kafka").option("kafka.bootstrap.servers", brokers).option("topic", topic)
+    return writer.start() if lines.isStreaming else writer.save()
