@@ -86,6 +86,11 @@ def clean_fields(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- JSON
 
+def _only_value(text: Column) -> Column:
+    """The text if it is one JSON value with nothing after it, else null; parsers stop at the value's end."""
+    return F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, text)
+
+
 def lenient_json_object(text: Column | str) -> Column:
     """Parse one JSON object, single or double quoted, into ``map<string, variant>``.
 
@@ -93,7 +98,7 @@ def lenient_json_object(text: Column | str) -> Column:
     last value (the session must allow duplicate variant keys, see
     ``hourtally.session.JOB_CONF``).
     """
-    v = F.from_json(_col(text), "variant", {"allowSingleQuotes": "true"})
+    v = F.from_json(_only_value(_col(text)), "variant", {"allowSingleQuotes": "true"})
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
@@ -132,7 +137,7 @@ def extract_json_fields(df: DataFrame, col: str = "attrs", text_keys: tuple[str,
     counts the distinct top-level keys. Text that is not one complete object
     (single or double quotes) gives null everywhere.
     """
-    as_text = F.from_json(F.col(col), "map<string,string>", {"allowSingleQuotes": "true"})
+    as_text = F.from_json(_only_value(F.col(col)), "map<string,string>", {"allowSingleQuotes": "true"})
     df = df.withColumn("_attrs_text", F.map_entries(as_text)).withColumn("_attrs_map", lenient_json_object(col))
     entries, m = F.col("_attrs_text"), F.col("_attrs_map")
     for k in text_keys:

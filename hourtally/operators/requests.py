@@ -61,7 +61,9 @@ def _long_value(v: Column, empty_as_zero: bool) -> tuple[Column, Column]:
     """
     text = F.trim(F.try_variant_get(v, "$", "string"))
     missing = v.isNull() | _is_json_null(v) | (text == "")
-    number = text.try_cast("decimal(38,18)").try_cast("bigint")
+    # Cut at the point as text, since a decimal would round what it cannot hold.
+    whole = F.when(text.rlike(r"^[+-]?[0-9]+\.[0-9]*$"), F.substring_index(text, ".", 1)).otherwise(text)
+    number = whole.try_cast("decimal(38,18)").try_cast("bigint")
     default = F.lit(0).cast("bigint") if empty_as_zero else F.lit(None).cast("bigint")
     value = F.when(missing, default).otherwise(number)
     bad = ~missing & number.isNull()

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hourtally.operators import offsets as O
-from hourtally.plans.transaction_job import DASHBOARD_GROUP
-from hourtally.session import apply_job_conf
-from hourtally.sources.offsets import normalize_offsets
+from hourtally.plans import transactions as T
+from hourtally.plans.transaction_job import DASHBOARD_GROUP, JobTarget, run_transaction_batch
+from hourtally.session import apply_job_conf, new_run_dir
+from hourtally.sources.offsets import normalize_offsets, read_snapshot
 from hourtally.sources.tables import read_table
 
 
@@ -35,8 +36,10 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offset_commit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ranges = O.offset_ranges(_topic(spark, data_dir))
-    return O.upsert_offsets(_stored(spark, data_dir), ranges, DASHBOARD_GROUP)
+    """Process the whole topic as one batch; its offsets are written after its data."""
+    target = JobTarget(new_run_dir(spark, "offset_commit"))
+    run_transaction_batch(T.messages(spark, data_dir), 0, target, _stored(spark, data_dir))
+    return read_snapshot(spark, target.offsets, target.stream_id, 0)
 
 
 def record_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ table is treated as one batch.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from hourtally.operators import amounts as A
 from hourtally.operators import requests as R
 from hourtally.plans.transaction_job import JobTarget, run_transaction_batch
 from hourtally.session import apply_job_conf, new_run_dir
-from hourtally.sinks.tables import read_amount_tables, write_quarantine
+from hourtally.sinks.tables import read_amount_tables, write_batch_partition, write_quarantine
 from hourtally.sources.tables import balance_scan, read_table
 
 MESSAGE_COLUMNS = ("topic", "partition", "offset", "kafka_ts", "value")
@@ -59,20 +62,28 @@ def repeat_free_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.sum_without_repeats(messages(spark, data_dir), explode_items(spark, data_dir))
 
 
+def _append_deltas(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Append the topic's hourly sums to one delta table, as one batch, and read that batch back."""
+    rows = A.delta_rows(sum_by_user_hour_system(spark, data_dir), table)
+    path = f"{new_run_dir(spark, 'deltas')}/{table}"
+    write_batch_partition(rows, path, "backfill", 0)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def user_hour_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.user_hour_deltas(sum_by_user_hour_system(spark, data_dir))
+    return _append_deltas(spark, data_dir, "transaction_user_hour")
 
 
 def user_day_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.user_day_deltas(sum_by_user_hour_system(spark, data_dir))
+    return _append_deltas(spark, data_dir, "transaction_user_day")
 
 
 def user_system_hour_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.user_system_hour_deltas(sum_by_user_hour_system(spark, data_dir))
+    return _append_deltas(spark, data_dir, "transaction_user_system_hour")
 
 
 def user_system_day_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.user_system_day_deltas(sum_by_user_hour_system(spark, data_dir))
+    return _append_deltas(spark, data_dir, "transaction_user_system_day")
 
 
 def user_hour_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +107,17 @@ def order_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amount_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All four total grains in one grouping-sets pass, written as four total tables."""
-    rows = A.with_delta_keys(sum_by_user_hour_system(spark, data_dir))
-    out_dir = new_run_dir(spark, "amount_totals")
-    result = A.all_totals(rows)
-    result.write.mode("overwrite").partitionBy("grain").parquet(out_dir)
-    return spark.read.parquet(out_dir).select("grain", "user_id", "day_key", "hour", "system", "amount")
+    """All four total grains from one grouping-sets pass, written as a table each and read back together."""
+    root = new_run_dir(spark, "amount_totals")
+    result = A.all_totals(A.with_delta_keys(sum_by_user_hour_system(spark, data_dir))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for grain, cols in A.TOTAL_GRAINS.items():
+            result.where(F.col("grain") == grain).select(*cols, "amount").write.parquet(f"{root}/{grain}_totals")
+    finally:
+        result.unpersist()
+    tables = (spark.read.parquet(f"{root}/{grain}_totals").withColumn("grain", F.lit(grain)) for grain in A.TOTAL_GRAINS)
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    return every.select("grain", "user_id", "day_key", "hour", "system", "amount")
 
 
 def transaction_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,10 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.preview_batch(word_count(spark, data_dir))
+    """Ten rows of the batch's counts, also printed on the console."""
+    rows = W.preview_batch(word_count(spark, data_dir))
+    rows.show(10, truncate=False)
+    return rows
 
 
 def word_count_2s_windows(spark: SparkSession, data_dir: str) -> DataFrame:

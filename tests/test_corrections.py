@@ -4,6 +4,7 @@ import datetime as dt
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from brute_force import decode
 from hourtally.operators.offsets import missing_ranges
@@ -119,6 +120,22 @@ def test_day_progress(spark, topic):
     assert got == want
 
 
+def test_no_messages_give_empty_totals(spark, sf0001, tmp_path):
+    empty = spark.read.parquet(f"{sf0001}/request_messages.parquet").limit(0)
+    empty.write.parquet(f"{tmp_path}/request_messages.parquet")
+    assert transactions.amount_totals_job(spark, str(tmp_path)).isEmpty()
+    assert transactions.user_day_deltas(spark, str(tmp_path)).isEmpty()
+
+
+def test_four_total_tables(spark, topic):
+    folder, _ = topic
+    got = {r.grain: (r.n, r.total) for r in transactions.amount_totals_job(spark, folder).groupBy("grain").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total")).collect()}
+    for grain in ("user_hour", "user_day", "user_system_hour", "user_system_day"):
+        want = getattr(transactions, f"{grain}_totals")(spark, folder).agg(F.count(F.lit(1)), F.sum("amount")).first()
+        assert got[grain] == tuple(want)
+
+
 def test_gaps_across_ranges(spark):
     offsets = [3, 4, 9, 10, 11, 30, 31, 31, 59, 60]
     records = spark.createDataFrame([("t", p, o) for p in (0, 1) for o in offsets], "topic string, partition int, offset long")

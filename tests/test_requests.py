@@ -65,15 +65,15 @@ def test_reason_order_first_wins(spark):
 
 def test_coercions_and_aliases(spark):
     values = [
-        _with(userId="1001"), _with(userId=1001.9), _with(userId=-1001.9),
+        _with(userId="1001"), _with(userId="1001.9999999999999999999"), _with(userId=1001.9), _with(userId=-1001.9),
         _with(data=[{"system": "a", "transationSum": 7}, {"system": "b"}, {"transactionsum": -3},
                     {"system": 12, "transactionsum": "4.9"}]),
         '{"userId":1,"userId":2,"begintime":1564156800000,"data":[{"system":"x","system":"y","transactionsum":5}]}',
     ]
     rows = R.parse_requests(_msgs(spark, values)).orderBy("offset").collect()
-    assert [r["user_id"] for r in rows] == [1001, 1001, -1001, 73, 2]
-    assert [tuple(i) for i in rows[3]["items"]] == [("a", 7), ("b", 0), (None, -3), ("12", 4)]
-    assert [tuple(i) for i in rows[4]["items"]] == [("y", 5)]
+    assert [r["user_id"] for r in rows] == [1001, 1001, 1001, -1001, 73, 2]
+    assert [tuple(i) for i in rows[4]["items"]] == [("a", 7), ("b", 0), (None, -3), ("12", 4)]
+    assert [tuple(i) for i in rows[5]["items"]] == [("y", 5)]
 
 
 def test_hour_key_boundaries(spark):

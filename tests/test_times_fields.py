@@ -104,11 +104,13 @@ def test_extract_and_export_json(spark):
     df = _one(spark, "attrs string", [('{"channel": "app", "retry": 1, "note": "ok"}',), ("{'channel': 'web'}",),
                                       ('{"channel": {"a": 1}, "retry": "1", "channel": "x"}',), ("[1]",), (None,),
                                       ('{"Channel": "app", "retry": 2.0}',), ('{"channel": null',),
-                                      ('{"channel": {"b": 1, "a": [1, 2.50]}, "retry": 7}',)])
+                                      ('{"channel": {"b": 1, "a": [1, 2.50]}, "retry": 7}',),
+                                      ('{"channel": "app"} more',), ('{"channel": "app"} ',)])
     rows = FL.extract_json_fields(df).collect()
     assert [(r["channel"], r["retry"], r["key_count"]) for r in rows] == [
         ("app", 1, 3), ("web", None, 1), ("x", None, 2), (None, None, None), (None, None, None),
-        (None, None, 2), (None, None, None), ('{"b":1,"a":[1,2.5]}', 7, 2)]
+        (None, None, 2), (None, None, None), ('{"b":1,"a":[1,2.5]}', 7, 2),
+        (None, None, None), ("app", None, 1)]
     ex = _one(spark, "a bigint, b string", [(1, 'q"\\\n'), (None, None)])
     assert [r[0] for r in FL.export_json(ex, ("a", "b")).select("json").collect()] == [
         '{"a":1,"b":"q\\"\\\\\\n"}', '{"a":null,"b":null}']
