@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from hourtally.llm.tables import row_type
+from hourtally.llm.tables import row_type, stored
 from hourtally.llm.words import SPACE_BYTES
 
 
@@ -83,12 +83,13 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
     one document. A document that loses all its lines keeps an empty text.
 
     The hashes are counted with partial sums on both sides of the distinct step,
-    and a line held by a large share of all documents is split by Spark's skew
-    join; only hashes and ids pass through those shuffles.
+    and only hashes and ids pass through those shuffles. The repeated lines are written
+    before they are joined: Spark's skew join splits a line held by a large share of all
+    documents only if no aggregate stands right below the join.
     """
-    pairs = line_hashes(docs, min_chars)
-    repeated = (pairs.groupBy("line_hash").agg(F.count_distinct("doc_id").alias("holders"), F.max("doc_id").alias("keeper"))
-                     .where(F.col("holders") >= min_docs).select("line_hash", "keeper"))
+    pairs = stored(line_hashes(docs, min_chars), "line-hashes")
+    repeated = stored(pairs.groupBy("line_hash").agg(F.count_distinct("doc_id").alias("holders"), F.max("doc_id").alias("keeper"))
+                           .where(F.col("holders") >= min_docs).select("line_hash", "keeper"), "repeated-lines")
     drops = (pairs.join(repeated, "line_hash").where("doc_id <> keeper")
                   .groupBy(F.col("doc_id").alias("drop_id")).agg(F.collect_set("line_hash").alias("drops")))
     whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("own_id"))
