@@ -20,16 +20,16 @@ from hourtally.llm.tables import stored
 TREE = ("domain", "lang", "source")
 
 
-# Scripts that are written without spaces between words.
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+# Scripts that are written without spaces between words: Thai and Lao, Burmese, Khmer, Japanese kana, Chinese characters.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 
 
 def count_tokens(text: Column) -> Column:
     """An estimate of a text's tokens: its words between white space, and each letter of unspaced scripts; none for null."""
     words = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
     mixed = F.regexp_count(text, F.lit(rf"[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]+"))
-    only_ascii = F.octet_length(text) == F.char_length(text)  # where both patterns count alike, the short one is faster
-    return F.coalesce(F.when(only_ascii, words).otherwise(mixed), F.lit(0)).cast("bigint")
+    # Without characters from there on, both patterns count alike, and the short one is faster.
+    return F.coalesce(F.when(text.rlike(r"[\u0E00-\x{10FFFF}]"), mixed).otherwise(words), F.lit(0)).cast("bigint")
 
 
 def weight_of(names: Column, weights: dict[str, float]) -> Column:
