@@ -67,7 +67,7 @@ def _append_deltas(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     rows = A.delta_rows(sum_by_user_hour_system(spark, data_dir), table)
     path = f"{new_run_dir(spark, 'deltas')}/{table}"
     write_batch_partition(rows, path, "backfill", 0)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def user_hour_deltas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,7 +124,8 @@ def test_no_messages_give_empty_totals(spark, sf0001, tmp_path):
     empty = spark.read.parquet(f"{sf0001}/request_messages.parquet").limit(0)
     empty.write.parquet(f"{tmp_path}/request_messages.parquet")
     assert transactions.amount_totals_job(spark, str(tmp_path)).isEmpty()
-    assert transactions.user_day_deltas(spark, str(tmp_path)).isEmpty()
+    deltas = transactions.user_day_deltas(spark, str(tmp_path))
+    assert deltas.isEmpty() and deltas.columns == ["user_id", "day", "amount"]
 
 
 def test_four_total_tables(spark, topic):
