@@ -48,20 +48,27 @@ def sum_by_user_hour_system(items: DataFrame) -> DataFrame:
                       "system", "amount")
 
 
-def sum_without_repeats(messages: DataFrame, items: DataFrame) -> DataFrame:
-    """Sum like :func:`sum_by_user_hour_system`, counting each request text once.
+def repeated_records(messages: DataFrame) -> DataFrame:
+    """The positions (topic, partition, offset) of records whose text an earlier position already holds.
 
-    ``items`` carry the position (topic, partition, offset) of their record in
-    ``messages``. Of the records with one text, the first by position counts in
-    ``amount`` and all others in ``repeated_amount``. Texts are told apart by
-    their SHA-256 digests, so none is shuffled.
+    Texts are told apart by their SHA-256 digests, so none is shuffled.
     """
     place = ("topic", "partition", "offset")
     marked = messages.where("value IS NOT NULL").select(*place, F.sha2(F.col("value").cast("binary"), 256).alias("digest"))
     copied = (marked.groupBy("digest").agg(F.min(F.struct(*place)).alias("first"), F.count(F.lit(1)).alias("n"))
                     .where("n > 1").select("digest", "first"))
-    repeats = marked.join(copied, "digest").where(F.struct(*place) != F.col("first")).select(*place, F.lit(True).alias("repeat"))
-    keyed = items.join(repeats, list(place), "left").select("user_id", hour_number("begintime").alias("_hour"), "system", "amount", "repeat")
+    return marked.join(copied, "digest").where(F.struct(*place) != F.col("first")).select(*place)
+
+
+def sum_without_repeats(messages: DataFrame, items: DataFrame) -> DataFrame:
+    """Sum like :func:`sum_by_user_hour_system`, counting each request text once.
+
+    ``items`` carry the position (topic, partition, offset) of their record in
+    ``messages``. Of the records with one text, the first by position counts in
+    ``amount`` and all others in ``repeated_amount``.
+    """
+    repeats = repeated_records(messages).withColumn("repeat", F.lit(True))
+    keyed = items.join(repeats, ["topic", "partition", "offset"], "left").select("user_id", hour_number("begintime").alias("_hour"), "system", "amount", "repeat")
     zero = F.lit(0).cast("bigint")
     agg = keyed.groupBy("user_id", "_hour", "system").agg(
         F.sum(F.when(F.col("repeat").isNull(), F.col("amount")).otherwise(zero)).alias("amount"),

@@ -12,7 +12,9 @@ from pyspark.sql.types import StringType
 from hourtally.functions.fields import pad_user_id
 from hourtally.functions.times import hour_key, hour_key_from_number, hour_number, local_date_from_millis, week_label, ymd_key
 from hourtally.operators import amounts as A
+from hourtally.operators import refunds
 from hourtally.operators import requests as R
+from hourtally.operators import sessions as S
 from hourtally.operators.words import window_start
 from hourtally.plans import transactions as T
 from hourtally.session import checkpoint_root
@@ -249,6 +251,25 @@ def hourly_json_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.user_envelopes(T.sum_by_user_hour_system(spark, data_dir))
 
 
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits: when they started and ended, how many requests they held and what was spent."""
+    return S.sessions(S.visits(T.valid_requests(spark, data_dir)))
+
+
+def peak_online_users_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users were online at the busiest moment of each Shanghai hour, and when that was."""
+    checkpoint_root(spark)
+    return S.peak_online(S.visits(T.valid_requests(spark, data_dir)).checkpoint())
+
+
+def uncovered_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds beyond all that the user had paid to the system, each request text counted once."""
+    checkpoint_root(spark)
+    repeats = A.repeated_records(T.messages(spark, data_dir))
+    items = T.explode_items(spark, data_dir).join(repeats, ["topic", "partition", "offset"], "left_anti")
+    return refunds.uncovered_refunds(items.checkpoint())
+
+
 # Reference SQL (DuckDB, tables registered as views).
 TOPIC_THROUGHPUT_BY_HOUR_SQL = """
 SELECT topic, "partition", make_timestamp(epoch_us(kafka_ts) - (epoch_us(kafka_ts) % 3600000000)) AS hour_start,
