@@ -63,14 +63,14 @@ def transaction_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.groupBy("user_id", "day_key", "hour", "system").agg(F.sum("amount").alias("amount"))
 
 
-def hourly_amounts_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which batch wrote which amount, when every UTC day's records make up one batch.
+def run_daily_batches(spark: SparkSession, data_dir: str, label: str) -> JobTarget:
+    """Replay the topic through the transaction stream so that every UTC day's records make up one batch.
 
     Batch numbers come from the stream's checkpoint, so they go on after each stop. Every
     partition has a committed offset from the first batch on, its earliest
     one while it has no records.
     """
-    topic, stored, root, target = _inputs(spark, data_dir, "amounts_by_batch")
+    topic, stored, root, target = _inputs(spark, data_dir, label)
     bounds = partition_bounds(topic.select("topic", "partition", "offset"))
     starts = resume_offsets(bounds, stored.limit(0), target.group).select(
         F.lit(target.group).alias("groupid"), "topic", F.col("partition").alias("partitionid"), F.col("start_offset").alias("offset"))
@@ -78,7 +78,12 @@ def hourly_amounts_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     starts = spark.read.parquet(f"{root}/starts")
     day = F.floor(F.unix_seconds(F.col("kafka_ts").cast("timestamp")) / 86_400)
     _replay(topic, root, lambda stream: ST.stream_transactions(stream, target, f"{root}/checkpoint", DRAIN, starts), day)
-    t = read_committed(spark, target, "transaction_user_system_hour")
+    return target
+
+
+def hourly_amounts_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which batch wrote which amount, when every UTC day's records make up one batch."""
+    t = read_committed(spark, run_daily_batches(spark, data_dir, "amounts_by_batch"), "transaction_user_system_hour")
     return t.select("stream_id", F.col("batch_id").cast("bigint").alias("batch_id"), "user_id",
                     F.concat("day_key", "hour").alias("hour_key"), "system", "amount")
 

@@ -9,6 +9,7 @@ never written is simply run again and overwrites its own partitions.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from hourtally.sources.offsets import commit_snapshot, read_latest_snapshot, rea
 DASHBOARD_GROUP = "txn-dashboard"
 # The stream id under which corrected records are added to the tables.
 RECOVERY_STREAM = "recovery"
+# The stream id under which corrections of counted records change the tables.
+RESTATEMENT_STREAM = "restatement"
 
 
 @dataclass(frozen=True)
@@ -47,6 +50,14 @@ class JobTarget:
     def recovered(self) -> str:
         return f"{self.root}/recovered"
 
+    @property
+    def restated(self) -> str:
+        return f"{self.root}/restated"
+
+    @property
+    def merged(self) -> str:
+        return f"{self.root}/merged"
+
     @property
     def offsets(self) -> str:
         return f"{self.root}/offsets"
@@ -100,14 +111,28 @@ def read_tables(spark: SparkSession, target: JobTarget, table: str) -> DataFrame
 
 
 def committed_batches(spark: SparkSession, target: JobTarget) -> DataFrame:
-    """(stream_id, batch_id) of every batch whose commit record exists: its offsets, or its recovered records."""
+    """(stream_id, batch_id) of every batch whose commit record exists: its offsets, or its recovered or restated records."""
     snaps = spark.read.parquet(target.offsets)
     done = snaps.select("stream_id", F.col("seq").cast("bigint").alias("batch_id")).distinct()
+    for ledger in (target.recovered, target.restated):
+        try:
+            done = done.union(spark.read.parquet(ledger).select("stream_id", F.col("batch_id").cast("bigint")).distinct())
+        except AnalysisException:
+            continue
+    return done
+
+
+def last_merge(spark: SparkSession, target: JobTarget) -> int | None:
+    """The newest batch of the target's stream that was merged with all before it, if any was."""
     try:
-        recovered = spark.read.parquet(target.recovered)
+        return spark.read.schema("batch_id bigint").parquet(f"{merge_folder(target)}/done").agg(F.max("batch_id")).first()[0]
     except AnalysisException:
-        return done
-    return done.union(recovered.select("stream_id", F.col("batch_id").cast("bigint")).distinct())
+        return None
+
+
+def merge_folder(target: JobTarget) -> str:
+    """Where the merged batches of the target's stream are."""
+    return f"{target.merged}/{quote(target.stream_id, safe='')}"
 
 
 def read_committed(spark: SparkSession, target: JobTarget, table: str) -> DataFrame:
@@ -118,6 +143,16 @@ def read_committed(spark: SparkSession, target: JobTarget, table: str) -> DataFr
     without the checkpoint replays those records under a new stream id. Reading
     through the commit records counts every record once either way. There is
     one commit row per batch, far fewer than table rows.
+
+    Old batches of the target's stream that were merged are read in their merged form.
     """
-    return read_tables(spark, target, table).join(
-        broadcast_if_small(committed_batches(spark, target)), ["stream_id", "batch_id"], "left_semi")
+    merged = last_merge(spark, target)
+    rows, done = read_tables(spark, target, table), committed_batches(spark, target)
+    if merged is not None:
+        newer = (F.col("stream_id") != target.stream_id) | (F.col("batch_id") > merged)
+        rows, done = rows.where(newer), done.where(newer)
+    rows = rows.join(broadcast_if_small(done), ["stream_id", "batch_id"], "left_semi")
+    if merged is None:
+        return rows
+    old = spark.read.parquet(f"{merge_folder(target)}/{table}/{merged}")
+    return rows.unionByName(old.withColumns({"stream_id": F.lit(target.stream_id), "batch_id": F.lit(merged)}))
