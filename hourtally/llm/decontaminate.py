@@ -57,14 +57,15 @@ def _spaced_letters() -> np.ndarray:
     return letters
 
 
-def _word_starts(text: str, codes: np.ndarray) -> np.ndarray:
-    """Where a match may start: anywhere but at a space or inside a word of a script with spaces."""
-    points = codes if text.isascii() else np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    letters = _spaced_letters()
-    inside = letters.take(points, mode="clip")
-    starts = points != 32
-    starts[1:] &= ~(inside[1:] & inside[:-1])
-    return np.flatnonzero(starts)
+def _word_starts(text: str, places: np.ndarray) -> np.ndarray:
+    """The ``places`` where a match may start: anywhere but at a space or inside a word of a script with spaces."""
+    if text.isascii():
+        points = np.frombuffer(text.encode("latin-1"), dtype=np.uint8)
+    else:
+        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    letters, here = _spaced_letters(), points[places]
+    inside = letters.take(here, mode="clip") & letters.take(points[places - 1], mode="clip") & (places > 0)
+    return places[(here != 32) & ~inside]
 
 
 def allowed_edits(length: int, rate: float) -> int:
@@ -181,14 +182,19 @@ class ItemIndex:
             return
         seen = np.zeros(len(codes) + 1, dtype=np.int32)
         runs = _runs(codes, self.bits)
-        np.cumsum(self.known[runs], out=seen[1:len(runs) + 1], dtype=np.int32)
+        np.cumsum(self.known.take(runs), out=seen[1:len(runs) + 1], dtype=np.int32)
         seen[len(runs) + 1:] = seen[len(runs)]
-        if seen[-1] < min(c.runs for c in self.classes):
+        least = min(c.runs for c in self.classes)
+        if seen[-1] < least:
             return
-        starts = _word_starts(text, codes)
         # Most places hold too few runs even for the longest reach and the easiest items.
-        held = seen[np.minimum(starts + max(1, self.reach - RUN + 1), len(codes))] - seen[starts]
-        starts = starts[held >= min(c.runs for c in self.classes)]
+        span = min(max(1, self.reach - RUN + 1), len(codes))
+        held = np.empty(len(codes), dtype=np.int32)
+        np.subtract(seen[span:], seen[:-span], out=held[:len(seen) - span])
+        np.subtract(seen[-1], seen[len(seen) - span:-1], out=held[len(seen) - span:])
+        starts = np.flatnonzero(held >= least)
+        if len(starts):
+            starts = _word_starts(text, starts)
         padded = None
         for number, c in enumerate(self.classes):
             held = seen[np.minimum(starts + max(1, c.reach - RUN + 1), len(codes))] - seen[starts]
@@ -214,12 +220,12 @@ class ItemIndex:
         for number, rows in waiting.items():
             likely |= self._look_up(number, rows)
         found = {(i, item): 0 for i, item in {(i, item) for i, _, item in likely} if self.texts[item] in texts[i]}
-        for i, start, item in sorted(likely):
+        for i, item, first, last in self._stretches(likely):
             if found.get((i, item)) == 0:
                 continue
             slack = self.edits[item]
             own = self.texts[item]
-            near = texts[i][max(0, start - slack):start + len(own) + 2 * slack]
+            near = texts[i][max(0, first - slack):last + len(own) + 2 * slack]
             if self._shared_runs(near, item) < len(self.runs[item]) - RUN * slack:
                 continue
             if item not in self.patterns:
@@ -229,6 +235,19 @@ class ItemIndex:
                 found[i, item] = min(edits, found.get((i, item), edits))
         return found
 
+    def _stretches(self, likely: set[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item, first start, last start) of likely starts so close that their matches overlap, up to an item's length."""
+        open_one = None
+        for i, item, start in sorted((i, item, start) for i, start, item in likely):
+            if open_one and open_one[:2] == (i, item) and start - open_one[2] <= len(self.texts[item]):
+                open_one = (*open_one[:3], start)
+                continue
+            if open_one:
+                yield open_one
+            open_one = (i, item, start, start)
+        if open_one:
+            yield open_one
+
     def _shared_runs(self, text: str, item: int) -> int:
         """How many different runs of the item the text holds; an edit takes away RUN at most."""
         runs, own = _runs(_codes(text), self.bits), self.runs[item]
