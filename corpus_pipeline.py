@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourtally.llm.decontaminate import find_items
+from hourtally.llm.decontaminate import RUN, find_items
 from hourtally.llm.line_dedup import drop_repeated_lines
 from hourtally.llm.mixing import mix_sources
 from hourtally.llm.near_dup import near_duplicates
@@ -45,8 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that contain no benchmark item."""
-    return _without(docs, find_items(docs, read_table(spark, sf_dir, "benchmark")))
+    """Keep documents that contain no benchmark item; items of a word or two, which clean texts hold too, don't count."""
+    return _without(docs, find_items(docs, read_table(spark, sf_dir, "benchmark"), shortest=RUN))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

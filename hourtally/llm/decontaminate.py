@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 from unicodedata import category, name
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -122,9 +123,16 @@ class ItemIndex:
     """Benchmark items prepared for the search; sent to every task."""
 
     def __init__(self, items: list[tuple[object, str]], edit_rate: float):
-        items = [(key, text) for key, text in ((k, normalize(t)) for k, t in items) if len(text) >= RUN]
-        items.sort(key=lambda x: (len(x[1]), str(x[0])))
-        self.keys, self.texts = [k for k, _ in items], [t for _, t in items]
+        items = sorted(((key, normalize(text)) for key, text in items), key=lambda x: (len(x[1]), str(x[0])))
+        short, items = [x for x in items if 0 < len(x[1]) < RUN], [x for x in items if len(x[1]) >= RUN]
+        self.keys, self.texts = [k for k, _ in items + short], [t for _, t in items]
+        numbers: dict[str, list[int]] = {}
+        for number, (_, text) in enumerate(short, len(items)):
+            numbers.setdefault(text, []).append(number)
+        self.short = ahocorasick.Automaton()
+        for text, same in numbers.items():
+            self.short.add_word(text, (len(text), same))
+        self.short.make_automaton()
         self.edits = [allowed_edits(len(t), edit_rate) for t in self.texts]
         codes = [_codes(t) for t in self.texts]
         self.bits = min(24, max(16, 5 + sum(map(len, codes)).bit_length()))
@@ -178,7 +186,7 @@ class ItemIndex:
     def windows(self, text: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(class number, starts, windows) that hold enough known runs."""
         codes = _codes(text)
-        if len(codes) < RUN:
+        if len(codes) < RUN or not self.classes:
             return
         seen = np.zeros(len(codes) + 1, dtype=np.int32)
         runs = _runs(codes, self.bits)
@@ -205,6 +213,18 @@ class ItemIndex:
                 part = some[at:at + BATCH]
                 yield number, part, np.lib.stride_tricks.sliding_window_view(padded, c.size)[part]
 
+    def short_items(self, text: str) -> set[int]:
+        """Items under RUN characters that the text holds as whole words, or anywhere between letters of unspaced scripts."""
+        found: set[int] = set()
+        if not len(self.short):
+            return found
+        letters = _spaced_letters()
+        joined = lambda at: 0 < at < len(text) and all(letters[min(ord(c), len(letters) - 1)] for c in text[at - 1:at + 1])
+        for last, (size, numbers) in self.short.iter(text):
+            if numbers[0] not in found and not joined(last + 1) and not joined(last + 1 - size):
+                found.update(numbers)
+        return found
+
     def search(self, texts: list[str]) -> dict[tuple[int, int], int]:
         """{(text number, item number): edits} for every item found."""
         waiting: dict[int, list] = {}
@@ -264,15 +284,15 @@ class ItemIndex:
         return out
 
 
-def find_items(docs: DataFrame, items: DataFrame, edit_rate: float = 0.08, block: int = 5000) -> DataFrame:
+def find_items(docs: DataFrame, items: DataFrame, edit_rate: float = 0.08, block: int = 5000, shortest: int = 1) -> DataFrame:
     """Documents that contain a benchmark item with at most ``edit_rate`` edits per character.
 
     ``items`` has (item_id, text). Returns (doc_id, item_id, edits), the least
     number of edits, for each item in each row of ``docs``. Case and the amount of
     white space don't count. A match starts at a word or a punctuation mark, and at any
-    character in scripts written without spaces. Items under nine characters
-    identify nothing and are ignored, as are null and empty texts; short items
-    allow fewer edits (see :func:`allowed_edits`). Repeated rows give repeated results.
+    character in scripts written without spaces. Short items
+    allow fewer edits (see :func:`allowed_edits`), and those under nine characters are found only as whole words without
+    any; ``shortest`` leaves out items with fewer characters. Null and empty texts are ignored. Repeated rows give repeated results.
 
     All documents are searched for ``block`` items at a time, so a task's memory
     follows the block and one segment of text, not the size of either table.
@@ -283,7 +303,7 @@ def find_items(docs: DataFrame, items: DataFrame, edit_rate: float = 0.08, block
     out = None
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in rows], edit_rate))
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in rows if len(normalize(r.text)) >= shortest], edit_rate))
         found = docs.select("doc_id", "text").mapInArrow(_searcher(index, items.schema["item_id"].dataType),
                                                         f"doc_id {kinds[0]}, item_id {kinds[1]}, edits int")
         out = found if out is None else out.union(found)
@@ -299,16 +319,16 @@ def _searcher(index, key_type):
         own: ItemIndex = index.value
         for batch in batches:
             rows, pieces = [], []
+            best: dict[tuple[int, int], int] = {}
             for i, text in enumerate(batch.column(1)):
                 text = normalize(text.as_py())
+                best.update(((i, item), 0) for item in own.short_items(text))
                 for at in range(0, len(text), SEGMENT):
                     # A piece has the matches that start in its segment; the margins hold the rest of their text.
                     rows.append(i)
                     pieces.append(text[max(0, at - own.reach):at + SEGMENT + 2 * own.reach])
-            best: dict[tuple[int, int], int] = {}
-            if own.classes:
-                for (piece, item), edits in own.search(pieces).items():
-                    best[rows[piece], item] = min(edits, best.get((rows[piece], item), edits))
+            for (piece, item), edits in own.search(pieces).items():
+                best[rows[piece], item] = min(edits, best.get((rows[piece], item), edits))
             hits = sorted(best.items())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array([i for (i, _), _ in hits], pa.int64())),

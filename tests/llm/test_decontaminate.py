@@ -61,7 +61,7 @@ def test_odd_rows(spark):
     items = spark.createDataFrame([(9, item), (9, item), (8, "tiny"), (7, None), (6, ""), (5, "日本語のテキスト 日本語のテキスト")],
                                   "item_id int, text string")
     got = sorted(((r.doc_id or 0, r.item_id, r.edits) for r in find_items(docs, items, block=2).collect()))
-    assert got == [(0, 9, 0), (1, 9, 0), (1, 9, 0), (5, 9, 0), (6, 5, 0)]
+    assert got == [(0, 9, 0), (1, 9, 0), (1, 9, 0), (5, 9, 0), (6, 5, 0), (7, 8, 0)]
     assert find_items(docs.limit(0), items).count() == 0
     assert find_items(docs, items.limit(0)).count() == 0
 
@@ -96,3 +96,12 @@ def test_recall_of_copies_with_all_edits_allowed():
     texts = [" ".join((_prose(rng, 40), _edited(rng, index.texts[i], index.edits[i]), _prose(rng, 40))) for i in want]
     found = index.search(texts)
     assert sum((k, i) in found for k, i in enumerate(want)) >= 0.99 * len(want)
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    docs = [(1, "The answer\n is 42."), (2, "route 421"), (3, "café au lait"), (4, "is  42 it?"), (5, "人口統計42"), (6, "x" * 9 + " caf"), (7, None)]
+    items = [(1, "42"), (2, "IS 42"), (3, "caf"), (4, "統計"), (5, "42"), (6, " ")]
+    docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    want = [(1, 1, 0), (1, 2, 0), (1, 5, 0), (4, 1, 0), (4, 2, 0), (4, 5, 0), (5, 1, 0), (5, 4, 0), (5, 5, 0), (6, 3, 0)]
+    assert sorted(map(tuple, find_items(docs, items).collect())) == want
+    assert find_items(docs, items, shortest=9).isEmpty()
