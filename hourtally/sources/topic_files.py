@@ -35,18 +35,21 @@ def segment_of(messages: DataFrame, segments: int) -> DataFrame:
 def deliver_topic(messages: DataFrame, segment: Column, path: str) -> Iterator[int]:
     """Write the records segment by segment, in ascending order, and yield after each one.
 
-    ``segment`` numbers the records' segments; there are only as many as batches to come. A
-    topic partition's records of one segment share a file, so a large partition is
-    still spread over as many tasks as it has segments.
+    ``segment`` numbers the records' segments; there are only as many as batches to come. The
+    records are first sorted into one folder per segment, next to ``path``, so a segment's
+    delivery reads that segment alone. A segment's files are spread over all cores,
+    however few topic partitions it has.
     """
-    staged = (messages.select("topic", "partition", "offset", "kafka_ts", "value", segment.cast("bigint").alias("_segment"))
-                      .repartition("topic", "partition", "_segment").persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        for row in staged.select("_segment").distinct().orderBy("_segment").collect():
-            staged.where(F.col("_segment") == row[0]).drop("_segment").write.mode("overwrite").parquet(f"{path}/seg-{row[0]:012d}")
-            yield row[0]
-    finally:
-        staged.unpersist()
+    staged, cores = f"{path}-by-segment", messages.sparkSession.sparkContext.defaultParallelism
+    (messages.select("topic", "partition", "offset", "kafka_ts", "value", segment.cast("bigint").alias("_segment"))
+             .hint("rebalance", "_segment").write.partitionBy("_segment").parquet(staged))
+    sorted_records = messages.sparkSession.read.parquet(staged)
+    for row in sorted_records.select("_segment").distinct().orderBy("_segment").collect():
+        records = sorted_records.where(F.col("_segment") == row[0]).drop("_segment")
+        # A file of one row group is read by one task, so the scan's splits alone do not spread the records.
+        tasks = max(cores, records.rdd.getNumPartitions())
+        records.repartition(tasks).write.mode("overwrite").parquet(f"{path}/seg-{row[0]:012d}")
+        yield row[0]
 
 
 def write_topic_segments(messages: DataFrame, path: str, segments: int,

@@ -133,3 +133,17 @@ def test_segments_keep_partitions_contiguous(spark, sf001):
              .distinct().groupBy("topic", "partition", F.regexp_extract("f", r"seg-(\d+)", 1).alias("seg"))
              .agg(F.count_distinct("f").alias("files")))
     assert files.where(F.col("files") > 1).count() == 0
+
+
+def test_a_segment_of_one_partition_is_read_by_many_tasks(spark):
+    from hourtally.sources.topic_files import deliver_topic, read_topic_segments
+    root = new_run_dir(spark, "delivery-test")
+    topic = spark.range(4000).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+                                     F.timestamp_seconds("id").alias("kafka_ts"), F.lit("x").alias("value"))
+    seen = []
+    for number in deliver_topic(topic, F.floor(F.col("offset") / 1000), f"{root}/topic"):
+        rows = spark.read.parquet(f"{root}/topic/seg-{number:012d}")
+        assert rows.columns == read_topic_segments(spark, f"{root}/topic").columns
+        seen.append((number, rows.agg(F.min("offset"), F.max("offset"), F.count("offset")).first()[:]))
+        assert rows.select(F.input_file_name()).distinct().count() >= spark.sparkContext.defaultParallelism
+    assert seen == [(n, (n * 1000, n * 1000 + 999, 1000)) for n in range(4)]
