@@ -147,3 +147,14 @@ def test_a_segment_of_one_partition_is_read_by_many_tasks(spark):
         seen.append((number, rows.agg(F.min("offset"), F.max("offset"), F.count("offset")).first()[:]))
         assert rows.select(F.input_file_name()).distinct().count() >= spark.sparkContext.defaultParallelism
     assert seen == [(n, (n * 1000, n * 1000 + 999, 1000)) for n in range(4)]
+
+
+def test_a_small_batch_is_written_as_few_files(spark):
+    from hourtally.session import apply_job_conf
+    from hourtally.sinks.tables import write_amount_tables
+    apply_job_conf(spark)
+    root = new_run_dir(spark, "files-test")
+    rows = spark.range(100).select(F.col("id").cast("string").alias("user_id"), F.lit("2026030112").alias("hour_key"), F.lit("s").alias("system"), "id")
+    write_amount_tables(rows.groupBy("user_id", "hour_key", "system").agg(F.sum("id").alias("amount")), root, "s", 0)
+    table = spark.read.parquet(f"{root}/transaction_user_day")
+    assert table.count() == 100 and len(table.inputFiles()) < int(spark.conf.get("spark.sql.shuffle.partitions"))
