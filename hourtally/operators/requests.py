@@ -111,19 +111,31 @@ REGULAR_SHAPE = (r"^OBJECT<(begintime: (BIGINT|VOID), )?data: ARRAY<OBJECT<" + _
 _REGULAR_TYPE = ("struct<userId:bigint,day:string,begintime:bigint,endtime:bigint,"
                  "data:array<struct<system:string,transactionsum:bigint>>>")
 
+# The text of a plain request: all keys once and in the usual order, whole numbers that fit a long, and strings
+# without escapes. It holds a regular request, which a typed parse reads in one step. Possessive
+# repeats keep the match linear and its stack flat, however many items there are.
+_NUMBER = r"(?:null|-?(?:0|[1-9][0-9]{0,17}))"
+_STRING = r'(?:null|"[^"\\\x00-\x1f]*+")'
+_ITEM = r'\{"system": ?' + _STRING + r'(?:, ?"transactionsum": ?' + _NUMBER + r")?+\}"
+PLAIN_TEXT = (r'^\{"userId": ?' + _NUMBER + r', ?"day": ?' + _STRING + r', ?"begintime": ?' + _NUMBER + r', ?"endtime": ?' + _NUMBER
+              + r', ?"data": ?\[' + _ITEM + r"(?:, ?" + _ITEM + r")*+\]\}\z")
+
 
 @functools.lru_cache(maxsize=8)
-def _decode_stages(value_col: str) -> tuple[Column, list[Column], list[Column], list[Column], list[Column]]:
+def _decode_stages(value_col: str) -> tuple[Column, list[Column], list[Column], list[Column], list[Column], list[Column]]:
     """The decode expressions, stage by stage, without the carried columns.
 
     They are unresolved expressions that name their inputs, so they are built
     once per process and reused by every plan that decodes messages.
     """
-    parsed = F.from_json(F.col(value_col), "variant", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}).alias("_v")
+    value, plain = F.col(value_col), F.col("_plain")
+    is_plain = F.coalesce(value.rlike(PLAIN_TEXT), F.lit(False)).alias("_plain")
+    parsed = [plain, F.when(plain, F.from_json(value, _REGULAR_TYPE)).alias("_read"),
+              F.when(~plain, F.from_json(value, "variant", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})).alias("_v")]
     v = F.col("_v")
-    regular = F.coalesce(F.schema_of_variant(v).rlike(REGULAR_SHAPE), F.lit(False))
+    regular = plain | F.coalesce(F.schema_of_variant(v).rlike(REGULAR_SHAPE), F.lit(False))
     stage1 = [regular.alias("_regular"),
-              F.when(regular, F.try_variant_get(v, "$", _REGULAR_TYPE)).alias("_typed"),
+              F.when(plain, F.col("_read")).when(regular, F.try_variant_get(v, "$", _REGULAR_TYPE)).alias("_typed"),
               F.when(~regular, F.try_variant_get(v, "$", "map<string,variant>")).alias("_obj")]
 
     obj = F.col("_obj")
@@ -181,23 +193,26 @@ def _decode_stages(value_col: str) -> tuple[Column, list[Column], list[Column],
         F.when(ok, out_items).cast(ITEM_TYPE).alias("items"),
         F.col("reason"),
     ]
-    return parsed, stage1, stage2, stage3, verdict
+    return is_plain, parsed, stage1, stage2, stage3, verdict
 
 
 def decode_requests(messages: DataFrame, value_col: str = "value", keep: tuple[str, ...] | None = None) -> DataFrame:
     """Decode messages; keeps ``keep`` columns (default: all) and adds request fields and ``reason``.
 
-    Each message is parsed once to a variant. Its variant schema tells
-    whether it is a regular request; regular ones (nearly all traffic) are
-    cast in one step to a typed struct, and only irregular ones go through
+    A message whose text has the plain form (nearly all traffic) is parsed
+    straight to a typed struct. Any other is parsed once to a variant, whose
+    schema tells whether it is a regular request; regular ones are cast in
+    one step to the typed struct, and only irregular ones go through
     the per-field and per-item checks. Decoding runs as staged projections
     closed by a generator, so the optimizer cannot copy the JSON parse into
     filters placed above it: every message is parsed exactly once.
     """
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     keep_cols = list(messages.columns if keep is None else keep)
-    parsed, stage1, stage2, stage3, verdict = _decode_stages(value_col)
-    out = (messages.select(*keep_cols, parsed)
+    is_plain, parsed, stage1, stage2, stage3, verdict = _decode_stages(value_col)
+    given = list(dict.fromkeys([*keep_cols, value_col]))
+    out = (messages.select(*given, is_plain)
+                   .select(*keep_cols, *parsed)
                    .select(*keep_cols, *stage1)
                    .select(*keep_cols, *stage2)
                    .select(*keep_cols, *stage3))
