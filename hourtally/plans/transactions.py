@@ -136,11 +136,13 @@ def transaction_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_amount_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write batch 0's aggregate to the four delta tables twice and read them back.
 
-    The second write is the retry of the same batch; it replaces the first.
+    The second write is the retry of the same batch; it replaces the first. The aggregate is
+    stored before, so that the retry need not decode the topic again.
     """
     from hourtally.sinks.tables import write_amount_tables as write
     root = new_run_dir(spark, "amount_tables")
-    agg = sum_by_user_hour_system(spark, data_dir)
+    sum_by_user_hour_system(spark, data_dir).write.parquet(f"{root}-aggregate")
+    agg = spark.read.parquet(f"{root}-aggregate")
     write(agg, root, "backfill", 0)
     write(agg, root, "backfill", 0)
     return read_amount_tables(spark, root).select(
