@@ -144,7 +144,10 @@ def similar_groups(members: DataFrame, texts: DataFrame, words: int, percent: in
         if found.linked < WORTHWHILE * found.n or rest.isEmpty():
             break
     groups = connected_components(reduce(DataFrame.union, (r.where("linked").select("node", "hub") for r in rounds)))
-    pairs = reduce(DataFrame.union, (_other_pairs(r, groups, percent, r is rounds[-1]) for r in rounds)).distinct()
+    # Hubs that link few are edited copies like the rest, no closer to them than the hub before, and a node meets
+    # one in almost every bucket. The hub before leads to the same pairs, with one set of differences a node.
+    searched = rounds[:-1] if len(rounds) > 1 and found.linked < WORTHWHILE * found.n else rounds
+    pairs = reduce(DataFrame.union, (_other_pairs(r, groups, percent, r is searched[-1]) for r in searched)).distinct()
     more = stored(compare_with_hubs(likely(pairs.withColumn("size", F.lit(2)), False), texts, words, percent)
                   .where("linked").select("node", "hub"), "links")
     return groups if more.isEmpty() else connected_components(groups.union(more))

@@ -70,6 +70,29 @@ def test_comparisons_grow_in_proportion(spark, monkeypatch):
         assert totals[-1] < 2.5 * totals[0]
 
 
+def test_hubs_that_link_few_are_not_searched(spark, monkeypatch):
+    """Copies edited too much to be linked with their original are as far from each other."""
+    searched = []
+    search = links._other_pairs
+
+    def counted(compared, *rest):
+        searched.append((compared.count(), compared.where("linked").count()))
+        return search(compared, *rest)
+
+    monkeypatch.setattr(links, "_other_pairs", counted)
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    original = [word() for _ in range(150)]
+    docs = {0: " ".join(original)}
+    for i in range(1, 60):
+        copy = list(original)
+        for at in rng.sample(range(150), i % 5):
+            copy[at] = word()
+        docs[i] = " ".join(copy)
+    assert _groups(join_similar(spark.createDataFrame(list(docs.items()), "doc_id long, text string"))) == near_groups(docs, 5, 80)
+    assert searched and all(linked >= links.WORTHWHILE * n for n, linked in searched)
+
+
 def test_odd_rows(spark):
     rows = [(5, "Same Text here", 1), (3, "same text HERE", 2), (1, None, 4), (2, "", 5), (4, " \n\t", 6), (None, "same text here", 7),
             (7, "two words", 8), (8, "two  words", 9), (6, "é" * 50_000, 10)]
