@@ -32,7 +32,8 @@ def _col(c: Column | str) -> Column:
 
 def floor_div(x: Column, n: int) -> Column:
     """Exact floor division of a long column by a positive constant."""
-    return F.floor(x.cast("decimal(20,0)") / F.lit(n)).cast("bigint")
+    x = x.cast("bigint")
+    return F.call_function("div", x, F.lit(n)) - F.when(x % F.lit(n) < 0, 1).otherwise(0)
 
 
 def in_report_range(ms: Column | str) -> Column:
@@ -88,9 +89,24 @@ def local_date_from_instant(ts: Column | str, offset_ms: int = CST_OFFSET_MS) ->
     return F.date_from_unix_date(floor_div(us, MS_PER_DAY * 1000).cast("int"))
 
 
+def _digits(day: Column, *hour: Column) -> Column:
+    """A date, and an hour if given, as one text: four digits for the year and two for each other field.
+
+    Making the text from one number takes a fraction of the time that ``format_string`` takes;
+    that is left for years that do not have four digits.
+    """
+    fields = (F.month(day), F.dayofmonth(day), *hour)
+    number = F.year(day).cast("bigint")
+    for field in fields:
+        number = number * 100 + field
+    text = F.lpad(number.cast("string"), 4 + 2 * len(fields), "0")
+    other = F.format_string("%04d" + "%02d" * len(fields), F.year(day), *fields)
+    return F.when(day.isNotNull(), F.when(F.year(day).between(0, 9999), text).otherwise(other))
+
+
 def ymd_key(d: Column) -> Column:
     """A date as ``yyyyMMdd``, built from its fields."""
-    return F.when(d.isNotNull(), F.format_string("%04d%02d%02d", F.year(d), F.month(d), F.dayofmonth(d)))
+    return _digits(d)
 
 
 def hour_number(ms: Column | str, offset_ms: int = CST_OFFSET_MS) -> Column:
@@ -100,16 +116,13 @@ def hour_number(ms: Column | str, offset_ms: int = CST_OFFSET_MS) -> Column:
 
 def hour_key_from_number(hours: Column | str) -> Column:
     """The ``yyyyMMddHH`` text of an hour number from ``hour_number``."""
-    t = F.timestamp_add("HOUR", _col(hours), F.expr(_NTZ_EPOCH))
-    return F.when(t.isNotNull(),
-                  F.format_string("%04d%02d%02d%02d", F.year(t), F.month(t), F.dayofmonth(t), F.hour(t)))
+    h = _col(hours)
+    return _digits(F.date_from_unix_date(floor_div(h, 24).cast("int")), F.pmod(h, F.lit(24)))
 
 
 def hour_key(ms: Column | str, offset_ms: int = CST_OFFSET_MS) -> Column:
     """Epoch milliseconds as a ``yyyyMMddHH`` Shanghai hour key; null when null."""
-    t = wall_clock_from_millis(ms, offset_ms)
-    return F.when(t.isNotNull(),
-                  F.format_string("%04d%02d%02d%02d", F.year(t), F.month(t), F.dayofmonth(t), F.hour(t)))
+    return hour_key_from_number(hour_number(ms, offset_ms))
 
 
 def day_key_from_millis(ms: Column | str, offset_ms: int = CST_OFFSET_MS) -> Column:

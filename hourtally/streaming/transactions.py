@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from hourtally.functions.fields import pad_user_id
-from hourtally.functions.times import day_key_from_millis, hour_key
+from hourtally.operators.amounts import sum_by_user_hour_system, with_delta_keys
 from hourtally.operators.joins import broadcast_if_small
 from hourtally.operators.requests import decode_requests, explode_items, valid_requests
 from hourtally.plans.transaction_job import JobTarget, run_transaction_batch
@@ -82,12 +81,12 @@ def stream_rejected_quarantine(messages: DataFrame, path: str, checkpoint: str,
 
 
 def cumulative_totals(messages: DataFrame) -> DataFrame:
-    """Running totals per user, day, hour and system over a stream (stateful aggregate)."""
+    """Running totals per user, day, hour and system over a stream (stateful aggregate).
+
+    The state is keyed by numbers; the texts of user, day and hour are made once per changed total.
+    """
     items = explode_items(valid_requests(decode_requests(messages.select("topic", "partition", "offset", "value"))))
-    keyed = items.select(pad_user_id("user_id").alias("user_id"),
-                         day_key_from_millis("begintime").alias("day_key"),
-                         F.substring(hour_key("begintime"), 9, 2).alias("hour"), "system", "amount")
-    return keyed.groupBy("user_id", "day_key", "hour", "system").agg(F.sum("amount").alias("amount"))
+    return with_delta_keys(sum_by_user_hour_system(items)).select("user_id", "day_key", "hour", "system", "amount")
 
 
 def stream_cumulative_totals(messages: DataFrame, path: str, checkpoint: str, stream_id: str,

@@ -158,3 +158,11 @@ def test_a_small_batch_is_written_as_few_files(spark):
     write_amount_tables(rows.groupBy("user_id", "hour_key", "system").agg(F.sum("id").alias("amount")), root, "s", 0)
     table = spark.read.parquet(f"{root}/transaction_user_day")
     assert table.count() == 100 and len(table.inputFiles()) < int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_running_totals_make_texts_after_the_sum(spark, sf0001):
+    from hourtally.sources.tables import read_table
+    from hourtally.streaming.transactions import cumulative_totals
+    plan = cumulative_totals(read_table(spark, sf0001, "request_messages"))._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Aggregate [", 1)
+    assert "lpad" in above and "lpad" not in below
