@@ -64,9 +64,9 @@ class JobTarget:
 
 
 def decode_batch(messages: DataFrame) -> DataFrame:
-    """Decode a batch, keeping the raw value only on rejected records."""
+    """Decode a batch into what its tables need, keeping the raw value only on rejected records."""
     decoded = decode_requests(messages.select("topic", "partition", "offset", "value"))
-    return decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    return decoded.drop("day", "endtime").withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
 
 
 def run_transaction_batch(messages: DataFrame, batch_id: int, target: JobTarget,

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourtally.operators.joins import broadcast_if_small
+from hourtally.sources.tables import balance_scan
 
 TOPIC_SCHEMA = "topic string, partition int, offset bigint, kafka_ts timestamp, value string"
 
@@ -40,15 +41,14 @@ def deliver_topic(messages: DataFrame, segment: Column, path: str) -> Iterator[i
     delivery reads that segment alone. A segment's files are spread over all cores,
     however few topic partitions it has.
     """
-    staged, cores = f"{path}-by-segment", messages.sparkSession.sparkContext.defaultParallelism
+    staged = f"{path}-by-segment"
     (messages.select("topic", "partition", "offset", "kafka_ts", "value", segment.cast("bigint").alias("_segment"))
              .hint("rebalance", "_segment").write.partitionBy("_segment").parquet(staged))
     sorted_records = messages.sparkSession.read.parquet(staged)
     for row in sorted_records.select("_segment").distinct().orderBy("_segment").collect():
         records = sorted_records.where(F.col("_segment") == row[0]).drop("_segment")
-        # A file of one row group is read by one task, so the scan's splits alone do not spread the records.
-        tasks = max(cores, records.rdd.getNumPartitions())
-        records.repartition(tasks).write.mode("overwrite").parquet(f"{path}/seg-{row[0]:012d}")
+        # A large segment is already read by many tasks, each writing a file, so only a small one is shuffled again.
+        balance_scan(records).write.mode("overwrite").parquet(f"{path}/seg-{row[0]:012d}")
         yield row[0]
 
 

@@ -166,3 +166,10 @@ def test_running_totals_make_texts_after_the_sum(spark, sf0001):
     plan = cumulative_totals(read_table(spark, sf0001, "request_messages"))._jdf.queryExecution().optimizedPlan().toString()
     above, below = plan.split("Aggregate [", 1)
     assert "lpad" in above and "lpad" not in below
+
+
+def test_a_decoded_batch_keeps_only_what_its_tables_need(spark, sf0001):
+    from hourtally.plans.transaction_job import decode_batch
+    from hourtally.sources.tables import read_table
+    assert set(decode_batch(read_table(spark, sf0001, "request_messages")).columns) == {
+        "topic", "partition", "offset", "value", "user_id", "begintime", "items", "reason"}
