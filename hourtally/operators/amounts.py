@@ -154,8 +154,12 @@ def all_totals(rows: DataFrame) -> DataFrame:
 
     ``rows`` carry ``user_id``, ``day_key``, ``hour``, ``system`` and
     ``amount``. One aggregation with an Expand node computes every grain from
-    a single scan and shuffle; ``grouping_id`` tells a null system apart from
+    a single scan; ``grouping_id`` tells a null system apart from
     a grain without a system column.
+
+    A task holds up to four groups per row before the shuffle, so the rows are
+    first cut into shares of bounded size. Each share has most of a user's
+    rows, which combines them early; a user with very many is split.
     """
     cols = ("user_id", "day_key", "hour", "system")
     sets = [[F.col(c) for c in TOTAL_GRAINS[g]] for g in TOTAL_GRAINS]
@@ -164,7 +168,7 @@ def all_totals(rows: DataFrame) -> DataFrame:
     g = F.col("_gid")
     grain = (F.when(g == 1, "user_hour").when(g == 3, "user_day")
               .when(g == 0, "user_system_hour").otherwise("user_system_day"))
-    return (rows.groupingSets(sets, *cols)
+    return (rows.select(*cols, "amount").hint("rebalance", "user_id").groupingSets(sets, *cols)
                 .agg(F.sum("amount").alias("amount"), gid.alias("_gid"))
                 .select(grain.alias("grain"), *cols, "amount"))
 
