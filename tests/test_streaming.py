@@ -164,8 +164,9 @@ def test_running_totals_make_texts_after_the_sum(spark, sf0001):
     from hourtally.sources.tables import read_table
     from hourtally.streaming.transactions import cumulative_totals
     plan = cumulative_totals(read_table(spark, sf0001, "request_messages"))._jdf.queryExecution().optimizedPlan().toString()
-    above, below = plan.split("Aggregate [", 1)
-    assert "lpad" in above and "lpad" not in below
+    keys, rest = plan.split("Aggregate [", 1)[1].split("], [", 1)
+    results, inputs = rest.split("\n", 1)
+    assert "lpad" in results and "lpad" not in keys + inputs
 
 
 def test_a_decoded_batch_keeps_only_what_its_tables_need(spark, sf0001):
